@@ -53,15 +53,23 @@ def squared_distance(coords: Sequence, ref: Sequence) -> Column:
     return total
 
 
-def nearest_sql(coords: Sequence[str], centroids: Sequence[tuple[int, Sequence]], exact: bool = False) -> str:
-    cands = [f"named_struct('dist', {squared_distance_sql(coords, pt, exact)}, 'cluster', {int(cid)})"
-             for cid, pt in sorted(centroids, key=lambda c: c[0])]
-    return f"array_min(array({', '.join(cands)}))"
-
-
-def nearest(coords: Sequence[str], centroids: Sequence[tuple[int, Sequence]], exact: bool = False) -> Column:
-    """Struct ``(dist, cluster)`` of the nearest centroid; ties go to the lowest cluster number."""
-    return F.expr(nearest_sql(coords, centroids, exact))
+def nearest_sql(source: str, coords: Sequence[str], centroids: Sequence[tuple[int, Sequence]],
+                exact: bool = False) -> str:
+    """SQL selecting ``source``'s columns plus ``cluster`` and ``dist2`` of the nearest centroid.
+
+    Each distance is its own column and the minimum is ``least`` of them.  The
+    cluster is found with ``array_position`` of that minimum in the array of
+    distances, so ties go to the lowest number.  Small separate expressions,
+    with no k-way branching, keep the generated code compact whatever k is.
+    """
+    ordered = sorted(centroids, key=lambda c: c[0])
+    dists = ", ".join(f"{squared_distance_sql(coords, pt, exact)} AS _d{i}" for i, (_, pt) in enumerate(ordered))
+    names = ", ".join(f"_d{i}" for i in range(len(ordered)))
+    best = f"least({names})" if len(ordered) > 1 else "_d0"
+    ids = ", ".join(str(int(cid)) for cid, _ in ordered)
+    cluster = f"element_at(array({ids}), CAST(array_position(array({names}), _best) AS INT))"
+    return (f"SELECT * EXCEPT ({names}, _best), {cluster} AS cluster, _best AS dist2 FROM "
+            f"(SELECT *, {best} AS _best FROM (SELECT *, {dists} FROM {source}))")
 
 
 def array_squared_distance(a, b) -> Column:

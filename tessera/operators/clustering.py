@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geometry import nearest, quote, squared_distance
+from ..functions.geometry import nearest_sql, quote, squared_distance
 
 XYZ = ("x", "y", "z")
 
@@ -37,14 +37,13 @@ def centroid_frame(spark, cents: Sequence[tuple[int, Sequence]], coords: Sequenc
 
 def seed_centroids(points: DataFrame, k: int = 32, seed: int = 7, coords: Sequence[str] = XYZ) -> DataFrame:
     """k independent draws with replacement: draw j takes the point with the smallest
-    MD5 of ``seed:j:id`` (ties by id).  One aggregate row carries all k winners, so
-    every task keeps only k candidates."""
+    MD5 of ``seed:j:id`` (ties by id).  Each point is hashed once per draw and a
+    partial ``min`` keeps one candidate per draw in every task."""
     fields = ", ".join(f"'{c}', {quote(c)}" for c in coords)
-    draws = ", ".join(f"min(named_struct('h', md5(concat('{int(seed)}:{j}:', CAST(id AS STRING))), "
-                      f"'id', id, {fields})) AS d{j}" for j in range(k))
-    row = points.sparkSession.sql(f"SELECT {draws} FROM {{points}}", points=points)
-    drawn = row.select(F.expr("explode(array(" + ", ".join(
-        f"named_struct('cluster', {j}, 'p', d{j})" for j in range(k)) + "))").alias("s"))
+    drawn = points.sparkSession.sql(
+        f"SELECT j AS cluster, min(named_struct('h', md5(concat('{int(seed)}:', j, ':', CAST(id AS STRING))), "
+        f"'id', id, {fields})) AS p FROM {{points}} LATERAL VIEW explode(sequence(0, {k - 1})) t AS j GROUP BY j",
+        points=points).select(F.struct("cluster", "p").alias("s"))
     return drawn.filter(F.col("s.p").isNotNull()).select(
         F.col("s.cluster").cast("int").alias("cluster"), F.col("s.p.id").alias("id"),
         *[F.col(f"s.p.{c}").alias(c) for c in coords])
@@ -53,10 +52,8 @@ def seed_centroids(points: DataFrame, k: int = 32, seed: int = 7, coords: Sequen
 def assign_nearest(points: DataFrame, cents: Sequence[tuple[int, Sequence]], coords: Sequence[str] = XYZ,
                    exact: bool = False) -> DataFrame:
     """Points with ``cluster`` and ``dist2`` of their nearest centroid added."""
-    near = nearest(list(coords), cents, exact=exact)
     keep = [c for c in points.columns if c not in ("cluster", "dist2")]
-    return points.select(*keep, near.alias("_near")).select(
-        *keep, F.col("_near.cluster").alias("cluster"), F.col("_near.dist").alias("dist2"))
+    return points.sparkSession.sql(nearest_sql("{points}", list(coords), cents, exact), points=points.select(*keep))
 
 
 def cluster_sums(assigned: DataFrame, coords: Sequence[str] = XYZ, weight: str | None = None) -> DataFrame:

@@ -66,8 +66,8 @@ def round_sums(data: DataFrame, cents: Centroids, coords: Sequence[str], weight:
     w = quote(weight) if weight else "1"
     cast = "CAST({} AS BIGINT)" if exact else "{}"
     sums = ", ".join(f"sum({cast.format(quote(c))} * {w}) AS s{i}" for i, c in enumerate(coords))
-    sql = (f"SELECT near.cluster AS cluster, sum({w}) AS n, {sums} FROM "
-           f"(SELECT *, {nearest_sql(coords, cents, exact)} AS near FROM {{data}}) GROUP BY near.cluster")
+    sql = (f"SELECT cluster, sum({w}) AS n, {sums} FROM ({nearest_sql('{data}', coords, cents, exact)}) "
+           f"GROUP BY cluster")
     rows = data.sparkSession.sql(sql, data=data).collect()
     return {r[0]: tuple(r[1:]) for r in rows}
 
