@@ -104,7 +104,29 @@ def seed_centroids_density(pixels: DataFrame, k: int = 32, block: int = 4096) ->
         F.col("ub").alias("b"))
 
 
-def nearest_in_array(array_col: str, coords=("ur", "ug", "ub"), fields=("r", "g", "b")) -> str:
-    """SQL: nearest entry ``(dist, cluster)`` of an array of centroid structs in the row."""
-    dist = " + ".join(f"({c} - e.{f}) * ({c} - e.{f})" for c, f in zip(coords, fields))
-    return f"array_min(transform({array_col}, e -> named_struct('dist', {dist}, 'cluster', e.cluster)))"
+def palette_arrays(cents: DataFrame, k: int) -> DataFrame:
+    """One row per image, ``(image_id, pal_r, pal_g, pal_b)``: arrays of its k palette
+    channels indexed by cluster 0..k-1; a missing cluster leaves a null entry."""
+    return cents.groupBy("image_id").agg(*[
+        F.array(*[F.max(F.when(F.col("cluster") == j, F.col(c))) for j in range(k)]).alias(f"pal_{c}")
+        for c in ("r", "g", "b")])
+
+
+def nearest_colour(points: DataFrame, k: int, coords=("ur", "ug", "ub")) -> DataFrame:
+    """Points carrying palette arrays ``pal_r, pal_g, pal_b`` get ``cluster`` and its colour
+    ``(pr, pg, pb)`` in place of them; ties go to the lower cluster.
+
+    Each squared distance is its own column, the minimum is ``least`` of them and
+    its first place in the array of distances is the cluster, so the step stays
+    in generated code instead of evaluating a lambda per palette entry.
+    """
+    fields = ("r", "g", "b")
+    dists = [sum(((F.col(c) - F.col(f"pal_{f}")[j]) * (F.col(c) - F.col(f"pal_{f}")[j])
+                  for c, f in zip(coords, fields)), F.lit(0.0)).alias(f"_d{j}") for j in range(k)]
+    keep = [c for c in points.columns if not c.startswith("pal_")]
+    names = [F.col(f"_d{j}") for j in range(k)]
+    with_d = points.select("*", *dists)
+    best = with_d.select("*", (F.least(*names) if k > 1 else names[0]).alias("_best"))
+    placed = best.select("*", F.array_position(F.array(*names), F.col("_best")).cast("int").alias("_pos"))
+    return placed.select(*keep, (F.col("_pos") - 1).alias("cluster"),
+                         *[F.element_at(F.col(f"pal_{f}"), F.col("_pos")).alias(f"p{f}") for f in fields])

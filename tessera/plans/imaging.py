@@ -4,6 +4,11 @@ Colour quantisation fits one palette per image.  The loop state stays in
 Spark: a centroid table keyed by ``(image_id, cluster)`` is checkpointed each
 round, and pixels meet their image's palette through a join on ``image_id``,
 so the driver holds only the round counter and a count of unsettled images.
+
+Each image's palette is one array row.  Palettes of up to ``BROADCAST_IMAGES``
+images (about 1 KB each) are broadcast, so the colour table is matched where it
+lies, without a shuffle; with more images the join shuffles on ``image_id`` and
+adaptive execution splits the partitions of hot images.
 """
 
 from __future__ import annotations
@@ -22,14 +27,23 @@ PALETTE = 32
 ETA = 0.001
 MAX_ROUNDS = 50
 BLUR_RADIUS = 3
+BROADCAST_IMAGES = 20_000
 
 
 def _pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pixels")
 
 
-def _palettes(cents: DataFrame) -> DataFrame:
-    return cents.groupBy("image_id").agg(F.array_sort(F.collect_list(F.struct("cluster", "r", "g", "b"))).alias("pal"))
+def _image_count(cents: DataFrame) -> int:
+    return cents.select("image_id").distinct().count()
+
+
+def nearest_in_palette(points: DataFrame, cents: DataFrame, k: int, images: int) -> DataFrame:
+    """``points`` with the ``cluster`` and colour ``(pr, pg, pb)`` of their image's nearest
+    palette entry.  The palettes are broadcast only when ``images``, their number,
+    is at most ``BROADCAST_IMAGES``."""
+    pal = ops.palette_arrays(cents, k)
+    return ops.nearest_colour(points.join(F.broadcast(pal) if images <= BROADCAST_IMAGES else pal, "image_id"), k)
 
 
 def fit_palettes(pixels: DataFrame, k: int = PALETTE, eta: float = ETA, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -40,14 +54,19 @@ def fit_palettes(pixels: DataFrame, k: int = PALETTE, eta: float = ETA, max_roun
     """
     spark = pixels.sparkSession
     checkpoint_base(spark)
+    # The distinct colours are spread over the shuffle partitions by colour, with an
+    # explicit count so that a small table is not coalesced into one task: the
+    # distance step is CPU-bound however few bytes the colours take.
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     colours = (ops.pixel_channels(pixels).groupBy("image_id", "ur", "ug", "ub").agg(F.count("*").alias("w"))
+               .repartition(spread, "image_id", "ur", "ug", "ub")
                .checkpoint().persist(StorageLevel.MEMORY_AND_DISK))
     cents = (ops.seed_centroids_density(pixels, k).withColumn("settled", F.lit(False))
              .withColumn("rounds", F.lit(0)).checkpoint())
+    images = _image_count(cents)
     try:
         for _ in range(max_rounds):
-            near = colours.join(_palettes(cents.filter(~F.col("settled"))), "image_id").select(
-                "image_id", "w", "ur", "ug", "ub", F.expr(ops.nearest_in_array("pal")).cluster.alias("cluster"))
+            near = nearest_in_palette(colours, cents.filter(~F.col("settled")), k, images)
             sums = near.groupBy("image_id", "cluster").agg(
                 F.sum("w").alias("n"), *[F.sum(F.col(c) * F.col("w")).alias(f"s{c}") for c in ("ur", "ug", "ub")])
             moved = cents.join(sums, ["image_id", "cluster"], "left").select(
@@ -69,21 +88,19 @@ def fit_palettes(pixels: DataFrame, k: int = PALETTE, eta: float = ETA, max_roun
     return cents.select("image_id", "cluster", "r", "g", "b", "rounds")
 
 
-def quantize(pixels: DataFrame, palettes: DataFrame) -> DataFrame:
+def quantize(pixels: DataFrame, palettes: DataFrame, k: int = PALETTE) -> DataFrame:
     """Each pixel replaced by its image's nearest palette colour, alpha forced opaque."""
-    ch = ops.pixel_channels(pixels)
-    near = ch.join(_palettes(palettes), "image_id").select(
-        "image_id", "x", "y", F.expr(ops.nearest_in_array("pal")).cluster.alias("cluster"))
-    chosen = near.join(palettes.select("image_id", "cluster", "r", "g", "b"), ["image_id", "cluster"])
-    return chosen.select("image_id", "x", "y",
-                         pack(unit_to_byte("r"), unit_to_byte("g"), unit_to_byte("b"), F.lit(255)).alias("rgba"))
+    ch = ops.pixel_channels(pixels).select("image_id", "x", "y", "ur", "ug", "ub")
+    chosen = nearest_in_palette(ch, palettes, k, _image_count(palettes))
+    return chosen.select("image_id", "x", "y", pack(
+        unit_to_byte("pr"), unit_to_byte("pg"), unit_to_byte("pb"), F.lit(255)).alias("rgba"))
 
 
 def quantize_colors_job(pixels: DataFrame, folder: str, k: int = PALETTE) -> JobResult:
     """Fit palettes, quantise every pixel and write the table to ``folder``."""
     palettes = fit_palettes(pixels, k)
     rounds = {r.image_id: r.rounds for r in palettes.groupBy("image_id").agg(F.max("rounds").alias("rounds")).collect()}
-    quantize(pixels, palettes).write.parquet(folder)
+    quantize(pixels, palettes, k).write.parquet(folder)
     return JobResult(pixels.sparkSession.read.parquet(folder), {"rounds_per_image": rounds}).log("quantize_colors")
 
 
