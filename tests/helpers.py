@@ -49,8 +49,6 @@ def normalise(rows, digits: int = 9) -> list[tuple]:
             items = [r[i] for i in range(len(r))]
         else:
             items = list(r)
-        if any(isinstance(x, dict) for x in items):
-            pass
         out.append(tuple(_norm(x, digits) for x in items))
     return sorted(out, key=_key)
 
