@@ -14,7 +14,7 @@ adaptive execution splits the partitions of hot images.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.pixels import pack, unit_to_byte
@@ -74,9 +74,9 @@ def fit_palettes(pixels: DataFrame, k: int = PALETTE, eta: float = ETA, max_roun
                 *[F.when(~F.col("settled") & (F.col("n") > 0), F.col(f"su{c}") / F.col("n")).otherwise(F.col(c))
                   .alias(f"n{c}") for c in ("r", "g", "b")])
             shift = sum(((F.col(f"n{c}") - F.col(c)) ** 2 for c in ("r", "g", "b")), F.lit(0.0))
-            moved = moved.withColumn("shift", shift)
-            image_still = moved.groupBy("image_id").agg((F.max("shift") <= eta).alias("still"))
-            cents = moved.join(image_still, "image_id").select(
+            # An image's k palette rows are few, so its stillness is a window over them.
+            moved = moved.withColumn("still", F.max(shift).over(Window.partitionBy("image_id")) <= eta)
+            cents = moved.select(
                 "image_id", "cluster", *[F.col(f"n{c}").alias(c) for c in ("r", "g", "b")],
                 (F.col("settled") | F.col("still")).alias("settled_now"),
                 F.when(F.col("settled"), F.col("rounds")).otherwise(F.col("rounds") + 1).alias("rounds"),
