@@ -115,6 +115,13 @@ def test_coded_size_matches_python(spark):
         assert got[i] == (len(t), bits, bits / len(t) if t else None)
 
 
+def test_coded_size_counts_uncoded_characters_as_zero(spark):
+    arts = _articles(spark, [(0, "t", "ab\nc\u00e9"), (1, "t", "zzz")])
+    lengths = {"a": 1, "b": 2, "\n": 3, "\u00e9": 3}
+    got = {r.line_no: (r.n_chars, r.bits) for r in coding.coded_size(arts, lengths).collect()}
+    assert got == {0: (5, 1 + 2 + 3 + 3), 1: (3, 0)}
+
+
 @pytest.mark.parametrize("name", ["read_page_dump", "filter_token", "term_doc_count", "rank_languages",
                                   "inverted_index", "rank_terms_present", "rank_terms", "bracket_balance",
                                   "char_frequencies"])
