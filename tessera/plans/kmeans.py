@@ -5,8 +5,8 @@ Spark job: the nearest-centroid expression (centroids as literals) feeds one
 partial aggregate per cluster, whose k rows come back to the driver.  The point
 table is checkpointed and cached for the loop and released afterwards.  A round is a
 k-row aggregate over a cached table, so adaptive re-planning is switched off
-for the loop's own queries: it would add a stage round-trip per round and has
-nothing to re-plan.
+for the loop's own queries (it would add a stage round-trip per round and has
+nothing to re-plan) and the reduce side runs as one partition.
 """
 
 from __future__ import annotations
@@ -40,14 +40,18 @@ def _trunc_div(total: int, n: int) -> int:
 
 @contextmanager
 def fixed_plans(spark: SparkSession):
-    """Run the block's queries without adaptive re-planning, then restore the setting."""
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    """Run the block's round aggregates without adaptive re-planning and with one
+    reduce partition, then restore both settings.  A round's reduce side gets at
+    most k partial rows per map task, so one partition suits any input size."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def loop_input(df: DataFrame) -> DataFrame:
