@@ -1,8 +1,8 @@
 """Distances and nearest-centroid choice as native expressions.
 
 Centroids are few (k of them), so they are written into the expression as
-literals: every task evaluates all k distances in generated code and the
-smallest ``(dist, cluster)`` struct wins, which sends ties to the lowest number.
+literals: every task evaluates all k distances in generated code and the first
+centroid at the smallest distance wins, which sends ties to the lowest number.
 Wide expressions are assembled as SQL text and parsed once on the JVM, which
 keeps building them cheap however large k is.
 """
@@ -70,9 +70,3 @@ def nearest_sql(source: str, coords: Sequence[str], centroids: Sequence[tuple[in
     cluster = f"element_at(array({ids}), CAST(array_position(array({names}), _best) AS INT))"
     return (f"SELECT * EXCEPT ({names}, _best), {cluster} AS cluster, _best AS dist2 FROM "
             f"(SELECT *, {best} AS _best FROM (SELECT *, {dists} FROM {source}))")
-
-
-def array_squared_distance(a, b) -> Column:
-    """Squared distance of two equal-length ``array<double>`` columns, any dimension."""
-    return F.aggregate(F.zip_with(col_of(a), col_of(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0),
-                       lambda acc, v: acc + v)

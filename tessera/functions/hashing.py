@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 from .text import col_of
 
 
-def md5_hex(*parts) -> Column:
-    """Lower-case hex MD5 of the parts joined by ``:``; ints are literals, others columns."""
-    cols = [F.lit(str(p)) if isinstance(p, int) else col_of(p).cast("string") for p in parts]
-    return F.md5(F.concat_ws(":", *cols))
-
-
 def seeded_hex(seed, key) -> Column:
     """MD5 hex of ``seed:key`` where ``seed`` is a literal and ``key`` a column."""
     return F.md5(F.concat(F.lit(f"{seed}:"), col_of(key).cast("string")))
