@@ -1,6 +1,7 @@
 import random
 
 from tessera.operators import series, sets
+from tessera.session import build_session
 from tessera.sources.dump import read_dump_text
 
 
@@ -37,3 +38,10 @@ def test_read_dump_text_sets_bad_lines_aside(spark, tmp_path):
     assert [r.line for r in parsed.rejected.collect()] == ["no marker here"]
     ids = [r.line_no for r in arts]
     assert ids == sorted(ids) and len(set(ids)) == 2
+
+
+def test_session_helper_turns_on_adaptive_skew_handling(spark):
+    session = build_session(shuffle_partitions=8)
+    assert session.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
