@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..storage import checkpoint_base
-from .textbatch import ALPHANUMERIC, bounded_slices, split_words
+from .textbatch import ALPHANUMERIC, bounded_slices, expand, split_words
 
 WIDTH = 10                  #: words in a window
 BLOCK_BYTES = 32 << 20      #: benchmark text that is sent to the executors at a time
@@ -177,11 +177,6 @@ def search_shard(texts: pa.Array, benchmark: Benchmark) -> Found:
     return found
 
 
-def expand(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each ``begin`` on, as many as ``sizes`` says, one run after the other."""
-    return np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-
 def benchmark_blocks(benchmark: DataFrame, width: int, block_bytes: int) -> Iterator[Benchmark]:
     """The whole benchmark, in blocks of about ``block_bytes`` of text."""
     rows = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
