@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..storage import scratch_path
 from ..tables import read_table
-from . import bpe, decontamination
+from . import bpe, decontamination, token_files, warc
+
+END_ID = 2  #: token id behind each document in token files
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,3 +32,21 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents to token files and read back where each one's ids lie."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, bpe.read_tokenizer(), END_ID)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and read back what each record holds."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
+    pages = warc.read_archives(spark, path)
+    return pages.select(
+        "page_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        "payload_digest", "record_type", "refers_to", "url")
