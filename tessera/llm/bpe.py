@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -120,7 +121,7 @@ class BytePairs:
         for token, i in (self.vocabulary | self.special).items():
             tokens[i] = token
         self.tokens = pa.array(tokens, pa.string())
-        self.encoder = WordEncoder(self._encode)
+        self.encoder = WordEncoder(self._encode, tokenizer_json)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         place: dict[str, int] = {}
@@ -155,6 +156,12 @@ class BytePairs:
         return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), " ")
 
 
+@lru_cache(maxsize=1)
+def byte_pairs(tokenizer_json: str) -> BytePairs:
+    """The same object for all tasks of a worker, which then share the words that it knows."""
+    return BytePairs(tokenizer_json)
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON of a tokenizer file; ``path`` defaults to the word tokenizer in ``$TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
@@ -171,7 +178,7 @@ def encode_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(shared.value)
+        pairs = byte_pairs(shared.value)
         for rows in bounded_slices(batches):
             ids = pairs.encode(rows.column("text"))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), ids, pairs.decode(ids)], names=ENCODED.names)

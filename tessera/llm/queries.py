@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ..storage import scratch_path
 from ..tables import read_table
-from . import bpe, decontamination, token_files, warc
+from . import bpe, curve_shards, decontamination, simhash, token_files, warc
 
 END_ID = 2  #: token id behind each document in token files
+SHARDS = 16
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +51,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select(
         "page_id", F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
         "payload_digest", "record_type", "refers_to", "url")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Put all documents into 16 shards along a curve through language, source and size, as many in each."""
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = curve_shards.curve_shards(documents, "doc_id", ["lang", "source", "size"], SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near-duplicates that it belongs to."""
+    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))

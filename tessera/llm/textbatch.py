@@ -70,8 +70,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool) -> Words:
-    """Cut texts into maximal runs of ``word_bytes``; ``lower`` turns A-Z into a-z."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool, apart: np.ndarray | None = None) -> Words:
+    """Cut texts into maximal runs of ``word_bytes``; ``lower`` turns A-Z into a-z.
+
+    With ``apart``, a class for each byte, words also end between neighbours of the classes 1 and 2.
+    """
     raw, offsets = text_bytes(texts)
     inside = word_bytes[raw]
     edge = offsets[(offsets > 0) & (offsets < len(raw))]
@@ -81,6 +84,12 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool) -> Words:
         after[-1], after[:-1] = False, inside[1:]
         before[edge] = False
         after[edge - 1] = False
+        if apart is not None:
+            kinds = apart[raw]
+            cut = np.flatnonzero(kinds[:-1] + kinds[1:] == 3)
+            cut = cut[kinds[cut] > 0]
+            cut = cut[kinds[cut + 1] > 0]
+            after[cut] = before[cut + 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     return Words(LOWER_ASCII[raw] if lower else raw, starts, ends, np.searchsorted(starts, offsets))
 

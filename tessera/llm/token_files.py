@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,7 @@ def unpack_segment(header: np.ndarray, body: memoryview) -> tuple[pa.Array, np.n
     return doc_ids, np.frombuffer(body[starts + names:], f"<u{width}").astype("<u4"), EliasFano.from_bytes(body[:starts]).values().astype(np.int64)
 
 
+@lru_cache(maxsize=1)
 def text_encoder(tokenizer_json: str):
     """A function from an array of texts to all their ids and the place where each text's ids begin."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -128,7 +130,7 @@ def text_encoder(tokenizer_json: str):
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for ids in found for i in ids), np.int32, sizes.sum()), sizes
 
@@ -136,7 +138,7 @@ def text_encoder(tokenizer_json: str):
         ids, sizes = encode([t or "" for t in texts.to_pylist()])
         return ids, np.r_[0, np.cumsum(sizes)]
 
-    return WordEncoder(encode) if words_stand_alone(tokenizer_json) else whole
+    return WordEncoder(encode, tokenizer_json) if words_stand_alone(tokenizer_json) else whole
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:

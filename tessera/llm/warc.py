@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 LEAST_BYTES = 100          #: payloads under this size are always stored
 SEGMENT_BYTES = 64 << 10   #: block bytes in one record
 CHUNK_BYTES = 16 << 10     #: payload bytes in one chunk
+READ_BYTES = 16 << 10      #: archive bytes that are unpacked at a time
 BLANK_LINES = b"\r\n\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
@@ -97,13 +98,16 @@ def page_records(page: dict, segment_bytes: int) -> Iterator[bytes]:
 
 def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Fields (names in lower case) and block of each record of an archive file."""
-    left = memoryview(data)
-    while len(left):
-        member = zlib.decompressobj(31)
-        text = member.decompress(left) + member.flush()
-        if not member.eof:
-            raise ValueError("the archive is cut off")
-        left = left[len(left) - len(member.unused_data):]
+    data, at = memoryview(data), 0
+    while at < len(data):
+        member, parts = zlib.decompressobj(31), []
+        while not member.eof:
+            if at >= len(data):
+                raise ValueError("the archive is cut off")
+            parts.append(member.decompress(data[at:at + READ_BYTES]))
+            at += READ_BYTES
+        at = min(at, len(data)) - len(member.unused_data)
+        text = b"".join(parts)
         if text == BLANK_LINES:
             continue
         head, _, block = text.partition(b"\r\n\r\n")
