@@ -20,24 +20,23 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition row numbe
 
 
 def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank",
-              bounded: bool = False) -> DataFrame:
+              bounded: bool = False, rank_type: str = "int") -> DataFrame:
     """Add ``rank_col`` = 1 + the number of rows that come before the row in ``order``.
 
     ``order`` must be a total order (its last key unique).  With ``bounded=True``
     the input is known to be small (for example one row per listed term) and a
-    single window is used.
+    single window is used.  ``rank_type`` is the type of the numbers; tables of
+    more than 2**31 rows need ``long``.
     """
     if bounded:
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast(rank_type))
     checkpoint_base(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     sizes = dict(tagged.groupBy("_part").count().collect())
-    parts = sorted(sizes)
-    starts = [0] + list(accumulate(sizes[p] for p in parts))[:-1]
-    if not parts:
-        return ordered.withColumn(rank_col, F.lit(None).cast("int"))
-    offsets = F.create_map(*[x for p, s in zip(parts, starts) for x in (F.lit(p), F.lit(s))])
-    ranked = tagged.withColumn(rank_col, (F.element_at(offsets, F.col("_part")) + F.col("_local") + 1).cast("int"))
-    return ranked.drop("_part", "_local")
+    if not sizes:
+        return ordered.withColumn(rank_col, F.lit(None).cast(rank_type))
+    starts = [0, *accumulate(sizes.get(p, 0) for p in range(max(sizes)))]
+    offset = F.get(F.lit(starts).cast("array<long>"), F.col("_part"))
+    return tagged.withColumn(rank_col, (offset + F.col("_local") + 1).cast(rank_type)).drop("_part", "_local")
