@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..storage import scratch_path
 from ..tables import read_table
-from . import bpe, curve_shards, decontamination, simhash, token_files, warc
+from . import bpe, curve_shards, decontamination, quality, simhash, token_files, toxicity, warc, weighted_sampling
 
 END_ID = 2  #: token id behind each document in token files
 SHARDS = 16
@@ -66,3 +66,22 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near-duplicates that it belongs to."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the quality of every document with a scorer that is fitted on the votes of heuristics."""
+    documents = read_table(spark, tables_dir, "documents")
+    scores = quality.quality_scores(documents, quality.fit_scorer(documents))
+    return scores.withColumn("kept", F.col("score") >= quality.KEPT_SCORE)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the toxicity of every document with terms and weights learned from four fifths of the labels."""
+    documents = read_table(spark, tables_dir, "documents")
+    scores = toxicity.toxicity_scores(documents, toxicity.learn(documents, read_table(spark, tables_dir, "labels")))
+    return scores.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and see how alike it stays to an edited version, and is to the next document."""
+    return weighted_sampling.edit_likeness(read_table(spark, tables_dir, "documents"))

@@ -32,6 +32,7 @@ class Words:
     starts: np.ndarray  # first byte of each word
     ends: np.ndarray    # one past its last byte
     first: np.ndarray   # index of each row's first word, and the number of words
+    edges: np.ndarray   # first byte of each row, and the number of bytes
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -91,7 +92,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool, apart: np.
             cut = cut[kinds[cut + 1] > 0]
             after[cut] = before[cut + 1] = False
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    return Words(LOWER_ASCII[raw] if lower else raw, starts, ends, np.searchsorted(starts, offsets))
+    return Words(LOWER_ASCII[raw] if lower else raw, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def expand(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
