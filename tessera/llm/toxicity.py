@@ -28,6 +28,7 @@ LEAST_RATIO = 12.0       #: times that a term must be more frequent in toxic tex
 EDIT_LENGTH = 5          #: characters from which a term may have one edit
 WINDOW = 5               #: words on either side of a term where quotation marks count
 OPENING, CLOSING = '"“„«‘', '"”“»’'
+MARKS = "“”„«»‘’…–—¡¿"    #: stripped from words, which otherwise keep all non-ASCII characters
 
 
 class Lexicon:
@@ -94,9 +95,10 @@ def quoted(words: Words, hits: np.ndarray) -> np.ndarray:
     # the marks themselves lie outside the words at both ends
     begin, finish = np.maximum(words.starts[first] - 3, words.edges[row]), np.minimum(words.ends[last] + 3, words.edges[row + 1])
     for k, (a, start, end, b) in enumerate(zip(begin, words.starts[hits], words.ends[hits], finish)):
-        before = text(a, start)
+        word = text(start, end)
+        before = text(a, start) + word[:len(word) - len(word.lstrip(MARKS))]
         opened = max(before.rfind(m) for m in OPENING)
-        out[k] = opened >= 0 and not (before[opened] == '"' and before.count('"') % 2 == 0) and any(m in text(end, b) for m in CLOSING)
+        out[k] = opened >= 0 and not (before[opened] == '"' and before.count('"') % 2 == 0) and any(m in word[len(word.rstrip(MARKS)):] + text(end, b) for m in CLOSING)
     return out
 
 
@@ -115,7 +117,7 @@ class Model:
         self.lexicon = self.lexicon or Lexicon(self.terms)
         words = split_words(texts, ALPHANUMERIC, lower=True)
         codes, distinct = words.encode()
-        found = [self.lexicon.find(w) for w in distinct.cast(pa.string()).to_pylist()]
+        found = [self.lexicon.find(w.strip(MARKS)) for w in distinct.cast(pa.string()).to_pylist()]
         kind = np.array([-1 if f is None else 4 * f[0] + f[1] for f in found], np.int64)[codes] if len(codes) else np.zeros(0, np.int64)
         hits = np.flatnonzero(kind >= 0)
         return np.searchsorted(words.first, hits, side="right") - 1, kind[hits] + 2 * quoted(words, hits)
@@ -189,10 +191,13 @@ def fit(terms: list[str], toxic: np.ndarray, row: np.ndarray, match: np.ndarray)
     pairs = np.unique(np.stack([row, match]), axis=1) if len(row) else np.zeros((2, 0), np.int64)
     of_toxic = np.bincount(pairs[1], toxic[pairs[0]], 4 * len(terms))
     of_clean = np.bincount(pairs[1], minlength=4 * len(terms)) - of_toxic
-    # what all terms do misspelled or quoted is the expectation for each of them
     kinds = np.stack([of_toxic, of_clean]).reshape(2, -1, 4)
     total = np.maximum(np.array([toxic.sum(), (1 - toxic).sum()]), 1)
-    expected = (kinds.sum(axis=1) + [[0.5], [0.5]]) / (kinds.sum(axis=(0, 1)) + 1)
+    # each term is expected to do what all terms do, and misspelled ones what those spelled right do
+    plain, misspelled, in_quotes, both = kinds.sum(axis=1).T
+    share = lambda seen, usual: (seen + 2 * usual) / (seen.sum() + 2)
+    plain, in_quotes = share(plain, np.full(2, 0.5)), share(in_quotes, np.full(2, 0.5))
+    expected = np.stack([plain, share(misspelled, plain), in_quotes, share(both, in_quotes)], axis=1)
     rates = (kinds + 2 * expected[:, None]) / total[:, None, None]
     model = Model(terms, np.log(rates[0] / rates[1]).ravel(), np.zeros(2), 0.0)
     x = np.c_[model.features(row, match, len(toxic)), np.ones(len(toxic))]

@@ -29,7 +29,7 @@ def test_automaton_finds_what_comparing_all_terms_finds():
 
 def test_quotation_marks_around_a_term():
     words = split_words(pa.array(['He said "you grump" to me', "you grump", 'a "b" grump "c"', "“grump”", "«so ein grump», sagte er", '"x grump']), ALPHANUMERIC, lower=True)
-    hits = np.array([i for i, (a, b) in enumerate(zip(words.starts, words.ends)) if words.data[a:b].tobytes() == b"grump"])
+    hits = np.array([i for i, (a, b) in enumerate(zip(words.starts, words.ends)) if b"grump" in words.data[a:b].tobytes()])
     assert toxicity.quoted(words, hits).tolist() == [True, False, False, True, True, False]
 
 
