@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..storage import scratch_path
 from ..tables import read_table
-from . import bpe, curve_shards, decontamination, quality, simhash, token_files, toxicity, warc, weighted_sampling
+from . import bpe, curve_shards, decontamination, quality, simhash, token_files, toxicity, warc, weighted_sampling, wrappers
 
 END_ID = 2  #: token id behind each document in token files
 SHARDS = 16
@@ -85,3 +85,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and see how alike it stays to an edited version, and is to the next document."""
     return weighted_sampling.edit_likeness(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.extract_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
