@@ -171,7 +171,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
             yield segment()
 
     order = [F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first()]
-    ordered = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(order[0]).sortWithinPartitions(*order)
     # the text writer passes bytes on as they are and ends each row with the trailer
     ordered.mapInArrow(run, "value binary").select(F.col("value").cast("string")).write.option("lineSep", TRAILER).text(path)
 
