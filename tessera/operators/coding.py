@@ -1,20 +1,17 @@
 """Minimum-redundancy (Huffman) code lengths fitted to a corpus, and coded sizes.
 
 The counts table has one row per distinct code point, so the tree is built on
-the driver from that alphabet-sized table; the code lengths then travel to the
-tasks as one constant map and each article is sized in place, without a shuffle.
+the driver from that alphabet-sized table; the symbols of each code length then
+travel to the tasks as one constant string and each article is sized in place, without a shuffle.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import code_points
-
 
 def huffman_code_lengths(weights: dict[str, int]) -> dict[str, int]:
     """Depth of each symbol in the Huffman tree of ``weights``.
@@ -54,9 +51,13 @@ def code_length_table(counts: DataFrame) -> dict[str, int]:
 
 def coded_size(articles: DataFrame, lengths: dict[str, int]) -> DataFrame:
     """``(line_no, n_chars, bits, bits_per_char)`` of each article under ``lengths``."""
-    table = F.from_json(F.lit(json.dumps(lengths, ensure_ascii=False)), "map<string,int>")
-    bits = F.aggregate(code_points("text"), F.lit(0).cast("long"),
-                       lambda acc, c: acc + F.coalesce(F.try_element_at(table, c), F.lit(0)))
+    by_length: dict[int, list[str]] = {}
+    for symbol, length in lengths.items():
+        by_length.setdefault(length, []).append(symbol)
+    # one pass for each code length, of which there are few however large the alphabet is
+    coded = [F.lit(n) * (F.length("text") - F.length(F.translate("text", "".join(symbols), "")))
+             for n, symbols in sorted(by_length.items())]
+    bits = sum(coded, F.lit(0)).cast("long")
     sized = articles.select("line_no", F.length("text").cast("long").alias("n_chars"), bits.alias("bits"))
     return sized.withColumn("bits_per_char", F.when(F.col("n_chars") > 0,
                                                     F.col("bits") / F.col("n_chars")))

@@ -56,6 +56,21 @@ def seed_centroids_stride(pixels: DataFrame, k: int = 32) -> DataFrame:
         F.col("ub").alias("b"))
 
 
+def lattice_colours(k: int) -> list[tuple[float, float, float]]:
+    """``k`` unit colours spread over an even lattice of bytes, red outermost."""
+    side = next(n for n in range(1, k + 1) if n ** 3 >= k)
+    steps = range(0, 256, max(256 // side, 1))
+    lattice = [(r / 256, g / 256, b / 256) for r in steps for g in steps for b in steps]
+    return [lattice[i * len(lattice) // k] for i in range(k)]
+
+
+def seed_centroids_lattice(pixels: DataFrame, k: int = 32) -> DataFrame:
+    """``(image_id, cluster, r, g, b)``: the same ``k`` lattice colours for every image."""
+    seeds = F.array(*[F.struct(F.lit(i).alias("cluster"), *[F.lit(v).alias(c) for c, v in zip("rgb", colour)])
+                      for i, colour in enumerate(lattice_colours(k))])
+    return pixels.select("image_id").distinct().select("image_id", F.inline(seeds))
+
+
 def seed_centroids_density(pixels: DataFrame, k: int = 32, block: int = 4096) -> DataFrame:
     """``(image_id, cluster, r, g, b)``: seeds drawn from 8 x 8 x 8 colour cells in
     proportion to their share of the image's pixels.

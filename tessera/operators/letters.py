@@ -51,6 +51,12 @@ def anagram_groups(words: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("word")).alias("words"), F.count("*").alias("n"))
 
 
+def anagram_group_sizes(words: DataFrame) -> DataFrame:
+    """``(size, groups, words)``: how many signatures share each number of words."""
+    sizes = dictionary(words).groupBy("signature").agg(F.count("*").alias("size"))
+    return sizes.groupBy("size").agg(F.count("*").alias("groups")).withColumn("words", F.col("size") * F.col("groups"))
+
+
 def subtract_signature(phrases: DataFrame) -> DataFrame:
     """``(phrase_id, remaining)``: phrase letters minus those of its first non-empty word."""
     first = F.element_at(F.filter(space_tokens("phrase"), lambda t: F.length(t) > 0), 1)

@@ -46,6 +46,13 @@ def nearest_in_palette(points: DataFrame, cents: DataFrame, k: int, images: int)
     return ops.nearest_colour(points.join(F.broadcast(pal) if images <= BROADCAST_IMAGES else pal, "image_id"), k)
 
 
+def seed_palettes(pixels: DataFrame, k: int = PALETTE) -> DataFrame:
+    """Density seeds, and stride seeds for images whose colours are too scattered to have any."""
+    dense = ops.seed_centroids_density(pixels, k)
+    rest = pixels.join(dense.select("image_id").distinct(), "image_id", "left_anti")
+    return dense.unionByName(ops.seed_centroids_stride(rest, k))
+
+
 def fit_palettes(pixels: DataFrame, k: int = PALETTE, eta: float = ETA, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per-image k-means from density seeds: ``(image_id, cluster, r, g, b, rounds)``.
 
@@ -61,7 +68,7 @@ def fit_palettes(pixels: DataFrame, k: int = PALETTE, eta: float = ETA, max_roun
     colours = (ops.pixel_channels(pixels).groupBy("image_id", "ur", "ug", "ub").agg(F.count("*").alias("w"))
                .repartition(spread, "image_id", "ur", "ug", "ub")
                .checkpoint().persist(StorageLevel.MEMORY_AND_DISK))
-    cents = (ops.seed_centroids_density(pixels, k).withColumn("settled", F.lit(False))
+    cents = (seed_palettes(pixels, k).withColumn("settled", F.lit(False))
              .withColumn("rounds", F.lit(0)).checkpoint())
     images = _image_count(cents)
     try:
@@ -134,6 +141,14 @@ def seed_centroids_stride(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.seed_centroids_stride(_pixels(spark, tables_dir), PALETTE)
 
 
+def seed_centroids_lattice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.seed_centroids_lattice(_pixels(spark, tables_dir), PALETTE)
+
+
+SEED_CENTROIDS_LATTICE_SQL = """WITH steps AS (SELECT unnest([0, 64, 128, 192]) AS v),
+lattice AS (SELECT r.v AS r, g.v AS g, b.v AS b, row_number() OVER (ORDER BY r.v, g.v, b.v) - 1 AS pos FROM steps r, steps g, steps b)
+SELECT image_id, CAST(pos // 2 AS INTEGER) AS cluster, r / 256 AS r, g / 256 AS g, b / 256 AS b
+FROM (SELECT DISTINCT image_id FROM pixels), lattice WHERE pos % 2 = 0"""
 _CH = """SELECT image_id, x, y, (rgba >> 24) & 255 AS r, (rgba >> 16) & 255 AS g, (rgba >> 8) & 255 AS b, rgba & 255 AS a
 FROM (SELECT image_id, x, y, CAST(rgba AS BIGINT) & 4294967295 AS rgba FROM pixels)"""
 PIXEL_CHANNELS_SQL = f"""SELECT image_id, x, y, CAST(r AS INTEGER) AS r, CAST(g AS INTEGER) AS g, CAST(b AS INTEGER) AS b,

@@ -3,20 +3,17 @@
 The driver keeps only the k centroids and the round counter.  Each round is one
 Spark job: the nearest-centroid expression (centroids as literals) feeds one
 partial aggregate per cluster, whose k rows come back to the driver.  The point
-table is checkpointed and cached for the loop and released afterwards.  A round is a
-k-row aggregate over a cached table, so adaptive re-planning is switched off
-for the loop's own queries (it would add a stage round-trip per round and has
-nothing to re-plan) and the reduce side runs as one partition.
+table is cached for the loop and released afterwards; small inputs that are
+costly to rebuild are checkpointed first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ..functions.geometry import nearest_sql, quote
 from ..operators.clustering import XYZ
@@ -38,22 +35,6 @@ def _trunc_div(total: int, n: int) -> int:
     return q if total >= 0 else -q
 
 
-@contextmanager
-def fixed_plans(spark: SparkSession):
-    """Run the block's round aggregates without adaptive re-planning and with one
-    reduce partition, then restore both settings.  A round's reduce side gets at
-    most k partial rows per map task, so one partition suits any input size."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def loop_input(df: DataFrame) -> DataFrame:
     """Write the loop's input to a reliable checkpoint and cache it for the rounds.
 
@@ -84,23 +65,21 @@ def lloyd_integer(vectors: DataFrame, seeds: Centroids, max_rounds: int = 120, e
     after ``max_rounds``.  Equal vectors should arrive collapsed into a weight.
     """
     coords = ("x", "y")
-    spark = vectors.sparkSession
     data = loop_input(vectors.select(*coords, *([weight] if weight else [])))
     cents = [(c, [int(v) for v in p]) for c, p in seeds]
     try:
-        with fixed_plans(spark):
-            rounds = 0
-            while True:
-                rounds += 1
-                sums = round_sums(data, cents, coords, weight, exact=True)
-                new = []
-                for cid, pt in cents:
-                    r = sums.get(cid)
-                    new.append((cid, [_trunc_div(int(s), int(r[0])) for s in r[1:]] if r else pt))
-                shift = sum((a - b) ** 2 for (_, p), (_, q) in zip(cents, new) for a, b in zip(p, q))
-                cents = new
-                if shift < eta or rounds >= max_rounds:
-                    return LloydRun(cents, rounds, shift, shift < eta)
+        rounds = 0
+        while True:
+            rounds += 1
+            sums = round_sums(data, cents, coords, weight, exact=True)
+            new = []
+            for cid, pt in cents:
+                r = sums.get(cid)
+                new.append((cid, [_trunc_div(int(s), int(r[0])) for s in r[1:]] if r else pt))
+            shift = sum((a - b) ** 2 for (_, p), (_, q) in zip(cents, new) for a, b in zip(p, q))
+            cents = new
+            if shift < eta or rounds >= max_rounds:
+                return LloydRun(cents, rounds, shift, shift < eta)
     finally:
         data.unpersist()
 
@@ -109,23 +88,21 @@ def lloyd(points: DataFrame, seeds: Centroids, eta: float = 0.01, max_rounds: in
           coords: Sequence[str] = XYZ, weight: str | None = None) -> LloydRun:
     """Lloyd rounds on doubles: stop when every centroid's squared shift is at most
     ``eta``, or after ``max_rounds``; a centroid without points stays put."""
-    spark = points.sparkSession
-    data = loop_input(points.select(*coords, *([weight] if weight else [])))
+    data = points.select(*coords, *([weight] if weight else [])).persist(StorageLevel.MEMORY_AND_DISK)
     cents = [(c, [float(v) for v in p]) for c, p in seeds]
     try:
-        with fixed_plans(spark):
-            rounds = 0
-            while True:
-                rounds += 1
-                sums = round_sums(data, cents, coords, weight, exact=False)
-                new = []
-                for cid, pt in cents:
-                    r = sums.get(cid)
-                    new.append((cid, [s / r[0] for s in r[1:]] if r and r[0] else pt))
-                shifts = [sum((a - b) ** 2 for a, b in zip(p, q)) for (_, p), (_, q) in zip(cents, new)]
-                cents = new
-                largest = max(shifts) if shifts else 0.0
-                if largest <= eta or rounds >= max_rounds:
-                    return LloydRun(cents, rounds, largest, largest <= eta)
+        rounds = 0
+        while True:
+            rounds += 1
+            sums = round_sums(data, cents, coords, weight, exact=False)
+            new = []
+            for cid, pt in cents:
+                r = sums.get(cid)
+                new.append((cid, [s / r[0] for s in r[1:]] if r and r[0] else pt))
+            shifts = [sum((a - b) ** 2 for a, b in zip(p, q)) for (_, p), (_, q) in zip(cents, new)]
+            cents = new
+            largest = max(shifts) if shifts else 0.0
+            if largest <= eta or rounds >= max_rounds:
+                return LloydRun(cents, rounds, largest, largest <= eta)
     finally:
         data.unpersist()

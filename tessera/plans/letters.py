@@ -34,6 +34,10 @@ def letter_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.letter_signature(_words(spark, tables_dir))
 
 
+def anagram_groups_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.anagram_group_sizes(_words(spark, tables_dir))
+
+
 def subtract_signature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.subtract_signature(_phrases(spark, tables_dir))
 
@@ -63,3 +67,4 @@ LETTER_SIGNATURE_SQL = f"""SELECT word, {_SIG.format('word')} AS signature,
 FROM (SELECT DISTINCT word FROM words)"""
 ANAGRAM_LOOKUP_SQL = f"SELECT p.phrase_id, d.word FROM {_PHRASE_SIG} p JOIN {_DICT} d USING (signature)"
 ANAGRAM_GROUPS_SQL = f"SELECT signature, list_sort(list(word)) AS words, count(*) AS n FROM {_DICT} GROUP BY signature"
+ANAGRAM_GROUPS_SIZES_SQL = f"""SELECT n AS size, count(*) AS groups, n * count(*) AS words FROM ({ANAGRAM_GROUPS_SQL}) GROUP BY n"""

@@ -102,7 +102,9 @@ def best_answer_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vectors_of(_postings(spark, tables_dir))
+    scored = threads.best_answer_score(_postings(spark, tables_dir))
+    vectors = threads.category_vectors(scored, LANGUAGES, SPREAD)
+    return JobResult(vectors, {"untagged_questions": threads.untagged_count(scored, LANGUAGES)}).log("category_vectors").result
 
 
 def sample_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +122,8 @@ def sample_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kmeans_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = vectors_of(_postings(spark, tables_dir))
     run = lloyd_integer(_weighted(vectors), _centroids(language_seeds(vectors)), weight="w")
-    return spark.createDataFrame([(c, p[0], p[1]) for c, p in run.centroids], "cluster int, x long, y long")
+    centroids = spark.createDataFrame([(c, p[0], p[1]) for c, p in run.centroids], "cluster int, x long, y long")
+    return JobResult(centroids, {"rounds": run.rounds, "last_shift": run.last_shift}).log("kmeans_integer").result
 
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,11 +19,12 @@ JSON_LINES_SCHEMA = "user string, text string, retweets int"
 def read_json_posts(spark: SparkSession, path: str) -> DataFrame:
     """``(user, pos, text, retweets)``: one row per array element, count truncated.
 
-    ``retweets`` is null when an element has neither count field.
+    ``retweets`` is null when an element has neither count field.  A document
+    that isn't a whole JSON array is an error.
     """
     docs = spark.read.text(path, wholetext=True).select("*", F.col("_metadata.file_name").alias("_file"))
     user = F.col("user") if "user" in docs.columns else F.regexp_extract("_file", r"^(.*?)(\.json)?$", 1)
-    elems = docs.select(user.alias("user"), F.posexplode(F.from_json("value", POST_ARRAY)).alias("pos", "e"))
+    elems = docs.select(user.alias("user"), F.posexplode(F.from_json("value", POST_ARRAY, {"mode": "FAILFAST"})).alias("pos", "e"))
     return elems.select("user", F.col("pos").cast("int"), F.col("e.text").alias("text"),
                         F.coalesce("e.retweets", "e.retweet_count").cast("int").alias("retweets"))
 

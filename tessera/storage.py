@@ -17,13 +17,16 @@ def checkpoint_base(spark: SparkSession) -> str:
     """The session's checkpoint directory, set from ``spark.checkpoint.dir``.
 
     Only when neither the context nor the configuration names one (a local
-    session, as in tests) is a temporary folder created and registered.
+    session, as in tests) is a temporary folder created and registered.  A
+    cluster without a shared folder is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="tessera-checkpoints-")
     sc.setCheckpointDir(configured)

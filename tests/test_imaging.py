@@ -101,3 +101,24 @@ def test_quantize_matches_numpy(spark):
     out = jobs.quantize(px, pal).collect()
     assert len(out) == px.count()
     assert all(r.rgba & 255 == 255 for r in out)
+
+
+def test_images_of_scattered_colours_keep_all_pixels(spark):
+    rng = np.random.default_rng(3)
+    colours = rng.integers(0, 256, (24 * 24, 3))
+    rows = [(1, i // 24, i % 24, int(np.int32(np.uint32(int(r) << 24 | int(g) << 16 | int(b) << 8 | 255)))) for i, (r, g, b) in enumerate(colours)]
+    px = spark.createDataFrame(rows, "image_id long, x int, y int, rgba int")
+    assert ops.seed_centroids_density(px, 32).count() == 0
+    palettes = jobs.fit_palettes(px)
+    palette = np.array([(r.r, r.g, r.b) for r in palettes.orderBy("cluster").collect()])
+    out = {(r.x, r.y): r.rgba & 0xFFFFFFFF for r in jobs.quantize(px, palettes).collect()}
+    assert len(out) == len(rows)
+    for (_, x, y, _), colour in zip(rows, colours / 256):
+        best = palette[((palette - colour) ** 2).sum(axis=1).argmin()]
+        got = np.array([out[x, y] >> s & 255 for s in (24, 16, 8)])
+        assert np.abs(got - best * 256).max() <= 1.01
+
+
+def test_lattice_seeds_differ():
+    for k in (1, 8, 9, 32, 100):
+        assert len(set(ops.lattice_colours(k))) == k

@@ -16,10 +16,10 @@ def _posts(spark, rows):
 
 
 def test_filter_rows_golden(spark):
-    p = ops.with_count(_posts(spark, [(1, "a", "a body", 20.0, None), (2, "b", "b body", 20.0, None),
-                                      (3, "c", "c body", 7.0, None), (4, "d", "d body", None, 9.0)]))
-    assert p.filter("user = 'a'").count() == 1
-    assert p.filter("retweets = 20").count() == 2
+    p = ops.with_count(_posts(spark, [(5, "north", "rain again", 3.0, None), (6, "south", "sun at last", None, 41.0),
+                                      (8, "south", "wind", 3.9, None)]))
+    assert [r.post_id for r in p.filter("user = 'north'").collect()] == [5]
+    assert sorted(r.post_id for r in p.filter("retweets = 3").collect()) == [5, 8]
 
 
 def test_union_right_wins(spark):
@@ -67,6 +67,13 @@ def test_json_feed_reader(spark, tmp_path):
     assert got == [("feedA", 0, "héllo \U0001F600", 51), ("feedA", 1, "b", 3), ("feedA", 2, "c", None)]
 
 
+def test_malformed_feed_is_an_error(spark, tmp_path):
+    # made-up feed that is cut off in the middle of a post
+    (tmp_path / "feed.json").write_text('[{"text": "whole", "retweets": 1}, {"text": "cut')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_json_posts(spark, str(tmp_path)).collect()
+
+
 def test_json_lines_round_trip(spark, tmp_path):
     # made-up posts with quotes, backslashes and control characters for the escaping test
     rows = [(1, "a", 'say "hi" \\ \n\t', 2.0, None), (2, "b", "plain", None, None)]

@@ -1,9 +1,14 @@
 import random
 
+import pytest
+
 from tessera.operators import series, sets
+from tessera.plans import accounts, imaging, letters
 from tessera.session import build_session
 from tessera.sources.dump import read_dump_text
 
+from .helpers import assert_same_rows, duck_rows, tables_dir
+
 
 def test_singleton_and_membership(spark):
     s = sets.set_union(sets.singleton(spark, 3), sets.singleton(spark, 5))
@@ -45,3 +50,12 @@ def test_session_helper_turns_on_adaptive_skew_handling(spark):
     assert session.conf.get("spark.sql.adaptive.enabled") == "true"
     assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize("query,sql", [
+    (accounts.smallest_merged, accounts.SMALLEST_MERGED_SQL),
+    (letters.anagram_groups_sizes, letters.ANAGRAM_GROUPS_SIZES_SQL),
+    (imaging.seed_centroids_lattice, imaging.SEED_CENTROIDS_LATTICE_SQL)])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_queries_match_their_sql(spark, query, sql, folder):
+    assert_same_rows(query(spark, tables_dir(folder)).collect(), duck_rows(sql, tables_dir(folder)))
