@@ -1,51 +1,34 @@
 """Imaging jobs over the ``pixels`` table: channels, blur, seeds and quantisation.
 
-Colour quantisation fits one palette per image.  The loop state stays in
-Spark: a centroid table keyed by ``(image_id, cluster)`` is checkpointed each
-round, and pixels meet their image's palette through a join on ``image_id``,
-so the driver holds only the round counter and a count of unsettled images.
-
-Each image's palette is one array row.  Palettes of up to ``BROADCAST_IMAGES``
-images (about 1 KB each) are broadcast, so the colour table is matched where it
-lies, without a shuffle; with more images the join shuffles on ``image_id`` and
-adaptive execution splits the partitions of hot images.
+Colour quantisation fits one palette per image (see ``palettes``); the driver
+holds only the round counter and whether any image is still unsettled.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.pixels import pack, unit_to_byte
 from ..operators import imaging as ops
 from ..report import JobResult
-from ..storage import checkpoint_base, scratch_path
+from ..sources.images import read_image_pixels
+from ..storage import scratch_path
 from ..tables import read_table
+from . import palettes as loops
 
 PALETTE = 32
 ETA = 0.001
 MAX_ROUNDS = 50
 BLUR_RADIUS = 3
-BROADCAST_IMAGES = 20_000
+WIDE_BLUR_RADIUS = 16
+CLEAR_RATIO = 20.0
 
 
 def _pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pixels")
 
 
-def _image_count(cents: DataFrame) -> int:
-    return cents.select("image_id").distinct().count()
-
-
-def nearest_in_palette(points: DataFrame, cents: DataFrame, k: int, images: int) -> DataFrame:
-    """``points`` with the ``cluster`` and colour ``(pr, pg, pb)`` of their image's nearest
-    palette entry.  The palettes are broadcast only when ``images``, their number,
-    is at most ``BROADCAST_IMAGES``."""
-    pal = ops.palette_arrays(cents, k)
-    return ops.nearest_colour(points.join(F.broadcast(pal) if images <= BROADCAST_IMAGES else pal, "image_id"), k)
-
-
 def seed_palettes(pixels: DataFrame, k: int = PALETTE) -> DataFrame:
     """Density seeds, and stride seeds for images whose colours are too scattered to have any."""
     dense = ops.seed_centroids_density(pixels, k)
@@ -54,61 +37,55 @@ def seed_palettes(pixels: DataFrame, k: int = PALETTE) -> DataFrame:
 
 
 def fit_palettes(pixels: DataFrame, k: int = PALETTE, eta: float = ETA, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per-image k-means from density seeds: ``(image_id, cluster, r, g, b, rounds)``.
+    """Per-image k-means from density seeds: ``(image_id, pal_r, pal_g, pal_b, rounds)``.
 
     An image settles after the first round in which no colour moves more than
     ``eta`` (squared); its palette is then frozen while others continue.
     """
-    spark = pixels.sparkSession
-    checkpoint_base(spark)
-    # The distinct colours are spread over the shuffle partitions by colour, with an
-    # explicit count so that a small table is not coalesced into one task: the
-    # distance step is CPU-bound however few bytes the colours take.
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    colours = (ops.pixel_channels(pixels).groupBy("image_id", "ur", "ug", "ub").agg(F.count("*").alias("w"))
-               .repartition(spread, "image_id", "ur", "ug", "ub")
-               .checkpoint().persist(StorageLevel.MEMORY_AND_DISK))
-    cents = (seed_palettes(pixels, k).withColumn("settled", F.lit(False))
-             .withColumn("rounds", F.lit(0)).checkpoint())
-    images = _image_count(cents)
-    try:
-        for _ in range(max_rounds):
-            near = nearest_in_palette(colours, cents.filter(~F.col("settled")), k, images)
-            sums = near.groupBy("image_id", "cluster").agg(
-                F.sum("w").alias("n"), *[F.sum(F.col(c) * F.col("w")).alias(f"s{c}") for c in ("ur", "ug", "ub")])
-            moved = cents.join(sums, ["image_id", "cluster"], "left").select(
-                "image_id", "cluster", "settled", "rounds", "r", "g", "b",
-                *[F.when(~F.col("settled") & (F.col("n") > 0), F.col(f"su{c}") / F.col("n")).otherwise(F.col(c))
-                  .alias(f"n{c}") for c in ("r", "g", "b")])
-            shift = sum(((F.col(f"n{c}") - F.col(c)) ** 2 for c in ("r", "g", "b")), F.lit(0.0))
-            # An image's k palette rows are few, so its stillness is a window over them.
-            moved = moved.withColumn("still", F.max(shift).over(Window.partitionBy("image_id")) <= eta)
-            cents = moved.select(
-                "image_id", "cluster", *[F.col(f"n{c}").alias(c) for c in ("r", "g", "b")],
-                (F.col("settled") | F.col("still")).alias("settled_now"),
-                F.when(F.col("settled"), F.col("rounds")).otherwise(F.col("rounds") + 1).alias("rounds"),
-            ).withColumnRenamed("settled_now", "settled").checkpoint()
-            if cents.filter(~F.col("settled")).limit(1).count() == 0:
-                break
-    finally:
-        colours.unpersist()
-    return cents.select("image_id", "cluster", "r", "g", "b", "rounds")
+    return loops.until_still(pixels, seed_palettes(pixels, k), k, eta, max_rounds)
 
 
 def quantize(pixels: DataFrame, palettes: DataFrame, k: int = PALETTE) -> DataFrame:
     """Each pixel replaced by its image's nearest palette colour, alpha forced opaque."""
     ch = ops.pixel_channels(pixels).select("image_id", "x", "y", "ur", "ug", "ub")
-    chosen = nearest_in_palette(ch, palettes, k, _image_count(palettes))
-    return chosen.select("image_id", "x", "y", pack(
+    return loops.nearest_in_palette(ch, palettes, k).select("image_id", "x", "y", pack(
         unit_to_byte("pr"), unit_to_byte("pg"), unit_to_byte("pb"), F.lit(255)).alias("rgba"))
 
 
+def _rounds_report(palettes: DataFrame) -> dict:
+    """How many images took how many rounds."""
+    return {"images_by_rounds": {r["rounds"]: r["count"] for r in palettes.groupBy("rounds").count().collect()}}
+
+
 def quantize_colors_job(pixels: DataFrame, folder: str, k: int = PALETTE) -> JobResult:
-    """Fit palettes, quantise every pixel and write the table to ``folder``."""
+    """Fit palettes, quantise every pixel and write the table to ``folder``.
+
+    The rounds of each image are written beside it, to ``folder``-rounds.
+    """
     palettes = fit_palettes(pixels, k)
-    rounds = {r.image_id: r.rounds for r in palettes.groupBy("image_id").agg(F.max("rounds").alias("rounds")).collect()}
+    palettes.select("image_id", "rounds").write.parquet(f"{folder}-rounds")
     quantize(pixels, palettes, k).write.parquet(folder)
-    return JobResult(pixels.sparkSession.read.parquet(folder), {"rounds_per_image": rounds}).log("quantize_colors")
+    return JobResult(pixels.sparkSession.read.parquet(folder), _rounds_report(palettes)).log("quantize_colors")
+
+
+def clear_palettes_job(pixels: DataFrame, folder: str, k: int = PALETTE, target: float = CLEAR_RATIO,
+                       max_rounds: int = MAX_ROUNDS) -> JobResult:
+    """Fit a palette to each image from lattice colours until its signal-to-noise ratio
+    reaches ``target``: ``(image_id, cluster, r, g, b, size)``, unused colours included.
+
+    Each image's rounds and last ratio are written to ``folder``.
+    """
+    palettes = loops.until_clear(pixels, ops.seed_centroids_lattice(pixels, k), k, target, max_rounds)
+    palettes.select("image_id", "rounds", "ratio").write.parquet(folder)
+    rows = loops.palette_rows(palettes, "sizes").select(
+        "image_id", "cluster", "r", "g", "b", F.col("sizes")[F.col("cluster")].alias("size"))
+    return JobResult(rows, {**_rounds_report(palettes), "image_ratios": folder}).log("fit_palettes")
+
+
+def read_images_job(spark: SparkSession, folder: str) -> JobResult:
+    """Read a folder of image files into one pixel table and count the files that cannot be decoded."""
+    read = read_image_pixels(spark, folder)
+    return JobResult(read.pixels, {"undecoded_files": read.undecoded.count()}).log("read_image_pixels")
 
 
 def blur_images_job(pixels: DataFrame, folder: str, radius: int = BLUR_RADIUS) -> DataFrame:
@@ -125,6 +102,14 @@ def blur_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return blur_images_job(_pixels(spark, tables_dir), scratch_path(spark, "blurred"))
 
 
+def blur_images_widely(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blur_images_job(_pixels(spark, tables_dir), scratch_path(spark, "blurred"), WIDE_BLUR_RADIUS)
+
+
+def clear_palettes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clear_palettes_job(_pixels(spark, tables_dir), scratch_path(spark, "palette-ratios")).result
+
+
 def box_blur(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.box_blur(_pixels(spark, tables_dir), 1)
 
@@ -167,6 +152,7 @@ FROM (SELECT image_id, x, y, ((sr // n) << 24) | ((sg // n) << 16) | ((sb // n)
 
 BOX_BLUR_SQL = _blur_sql(1)
 BLUR_IMAGES_SQL = _blur_sql(BLUR_RADIUS)
+BLUR_IMAGES_WIDELY_SQL = _blur_sql(WIDE_BLUR_RADIUS)
 SEED_CENTROIDS_STRIDE_SQL = f"""WITH ch AS ({PIXEL_CHANNELS_SQL}),
 shape AS (SELECT image_id, count(*) AS n, max(y) + 1 AS h FROM pixels GROUP BY image_id),
 t AS (SELECT image_id, c AS cluster, (n // 32) * c AS idx, h FROM shape, range(32) r(c))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import series, spatial
+from ..operators import gravity, series, spatial
 from ..tables import read_table
 
 
@@ -28,6 +28,10 @@ def mass_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.mass_pyramid(read_table(spark, tables_dir, "bodies"))
 
 
+def advance_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gravity.advance(read_table(spark, tables_dir, "bodies"))
+
+
 RUNNING_MAX_SLOPE_SQL = """SELECT series_id, pos,
        coalesce(max(CASE WHEN value IS NULL THEN NULL WHEN pos = 0 THEN 0.0 ELSE value / pos END)
                 OVER (PARTITION BY series_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS out

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tessera.functions.pixels import pack
 from tessera.operators import imaging as ops
 from tessera.plans import imaging as jobs
+from tessera.plans.palettes import nearest_in_palette, palette_rows
 
 from .helpers import assert_same_rows, duck_rows, tables_dir
 
@@ -87,7 +88,7 @@ def test_quantize_matches_numpy(spark):
         seeds.setdefault(r.image_id, {})[r.cluster] = (r.r, r.g, r.b)
     ch = ops.pixel_channels(px).collect()
     got = {}
-    for r in pal.collect():
+    for r in palette_rows(pal).collect():
         got.setdefault(r.image_id, {})[r.cluster] = (r.r, r.g, r.b)
     for img, s in seeds.items():
         pts = [(r.ur, r.ug, r.ub) for r in ch if r.image_id == img]
@@ -110,7 +111,7 @@ def test_images_of_scattered_colours_keep_all_pixels(spark):
     px = spark.createDataFrame(rows, "image_id long, x int, y int, rgba int")
     assert ops.seed_centroids_density(px, 32).count() == 0
     palettes = jobs.fit_palettes(px)
-    palette = np.array([(r.r, r.g, r.b) for r in palettes.orderBy("cluster").collect()])
+    palette = np.array([(r.r, r.g, r.b) for r in palette_rows(palettes).orderBy("cluster").collect()])
     out = {(r.x, r.y): r.rgba & 0xFFFFFFFF for r in jobs.quantize(px, palettes).collect()}
     assert len(out) == len(rows)
     for (_, x, y, _), colour in zip(rows, colours / 256):
@@ -122,3 +123,55 @@ def test_images_of_scattered_colours_keep_all_pixels(spark):
 def test_lattice_seeds_differ():
     for k in (1, 8, 9, 32, 100):
         assert len(set(ops.lattice_colours(k))) == k
+
+
+def _clear_numpy(points, c, target=20.0, max_rounds=50):
+    """Lloyd rounds until summed norms are ``target`` times the summed distances."""
+    def distances():
+        return ((points[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+
+    for rounds in range(1, max_rounds + 1):
+        nearest = distances().argmin(axis=1)
+        c = np.array([points[nearest == j].mean(axis=0) if (nearest == j).any() else c[j] for j in range(len(c))])
+        noise = np.sqrt(distances().min(axis=1)).sum()
+        if noise == 0 or np.sqrt((points ** 2).sum(axis=1)).sum() / noise >= target:
+            break
+    return c, np.bincount(distances().argmin(axis=1), minlength=len(c)), rounds
+
+
+def test_clear_palettes_match_numpy(spark, tmp_path):
+    px = spark.read.parquet(f"{tables_dir('sf0.001')}/pixels.parquet")
+    got, points = {}, {}
+    folder = str(tmp_path / "ratios")
+    for r in jobs.clear_palettes_job(px, folder).result.collect():
+        got.setdefault(r.image_id, {})[r.cluster] = ((r.r, r.g, r.b), r.size)
+    rounds = {r.image_id: r.rounds for r in spark.read.parquet(folder).collect()}
+    for r in ops.pixel_channels(px).collect():
+        points.setdefault(r.image_id, []).append((r.ur, r.ug, r.ub))
+    assert set(got) == set(points) == set(rounds)
+    for image, pts in points.items():
+        colours, sizes, n = _clear_numpy(np.array(pts), np.array(ops.lattice_colours(32)))
+        assert rounds[image] == n
+        assert [got[image][j][1] for j in range(32)] == list(sizes)
+        assert np.allclose([got[image][j][0] for j in range(32)], colours, atol=1e-9)
+
+
+def test_one_colour_image_stops_after_one_round(spark, tmp_path):
+    folder = str(tmp_path / "ratios")
+    rows = jobs.clear_palettes_job(_grey(spark, [[7, 7], [7, 7]]), folder).result.collect()
+    assert len(rows) == 32 and sum(r.size for r in rows) == 4
+    assert spark.read.parquet(folder).first().rounds == 1
+
+
+def test_palettes_match_alike_with_and_without_broadcast(spark):
+    px = spark.read.parquet(f"{tables_dir('sf0.001')}/pixels.parquet")
+    palettes = ops.palette_arrays(ops.seed_centroids_lattice(px), 32)
+    points = ops.pixel_channels(px)
+    near = [sorted(tuple(r) for r in nearest_in_palette(points, palettes, 32, n).select("image_id", "x", "y", "cluster").collect())
+            for n in (0, 20_000)]
+    assert near[0] == near[1]
+
+
+def test_wide_blur_matches_duckdb(spark):
+    folder = tables_dir("sf0.001")
+    assert_same_rows(jobs.blur_images_widely(spark, folder).collect(), duck_rows(jobs.BLUR_IMAGES_WIDELY_SQL, folder))
