@@ -41,23 +41,3 @@ def counts_signature(counts) -> Column:
     """The sorted signature string of a count map."""
     return F.array_join(F.array_sort(F.flatten(F.transform(
         F.map_entries(col_of(counts)), lambda e: F.array_repeat(e["key"], e["value"])))), "")
-
-
-def sub_signatures(sig) -> Column:
-    """Every sub-multiset of a signature as a sorted string, the empty one included.
-
-    There are prod(n_i + 1) of them for character counts n_i.
-    """
-    entries = F.array_sort(F.map_entries(char_counts(sig)))
-
-    def extend(acc, e):
-        return F.flatten(F.transform(acc, lambda p: F.transform(
-            F.sequence(F.lit(0), e["value"]), lambda k: F.concat(p, F.repeat(e["key"], k)))))
-
-    return F.aggregate(entries, F.array(F.lit("")), extend)
-
-
-def sub_signature_count(sig) -> Column:
-    """prod(n_i + 1): the number of sub-multisets of a signature."""
-    return F.aggregate(F.map_values(char_counts(sig)), F.lit(1).cast("long"),
-                       lambda acc, n: acc * (n + 1))

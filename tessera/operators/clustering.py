@@ -125,3 +125,16 @@ def cluster_profile(vectors: DataFrame, cents: Sequence[tuple[int, Sequence]], c
         (F.lit(100.0) * F.col("_top._n") / F.col("size")).alias("percent"),
         F.col("size").cast("long"),
         F.col("_med").cast("int").alias("median"))
+
+
+def weighted_places(points: DataFrame, coords: Sequence[str] = XYZ) -> DataFrame:
+    """``(coords…, weight)``: points of equal coordinates as one place; 0.0 and -0.0 are equal."""
+    return points.groupBy(*coords).agg(F.count("*").alias("weight"))
+
+
+def place_sizes(places: DataFrame, cents: Sequence[tuple[int, Sequence]], coords: Sequence[str] = XYZ) -> DataFrame:
+    """``(cluster, coords…, size, places)``: each centroid with its summed weight and number of places."""
+    counts = assign_nearest(places, cents, coords).groupBy("cluster").agg(
+        F.sum("weight").alias("size"), F.count("*").alias("places"))
+    return centroid_frame(places.sparkSession, cents, coords).join(F.broadcast(counts), "cluster", "left").select(
+        "cluster", *coords, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("size", "places")])

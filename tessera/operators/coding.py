@@ -1,4 +1,4 @@
-"""Minimum-redundancy (Huffman) code lengths fitted to a corpus, and coded sizes.
+"""Minimum-redundancy (Huffman) codes fitted to a corpus, coded texts and their sizes.
 
 The counts table has one row per distinct code point, so the tree is built on
 the driver from that alphabet-sized table; the symbols of each code length then
@@ -8,40 +8,43 @@ travel to the tasks as one constant string and each article is sized in place, w
 from __future__ import annotations
 
 import heapq
+import re
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def huffman_code_lengths(weights: dict[str, int]) -> dict[str, int]:
-    """Depth of each symbol in the Huffman tree of ``weights``.
+def huffman_codes(weights: dict[str, int]) -> dict[str, str]:
+    """Each symbol's bits in the Huffman tree of ``weights``, from the root down.
 
     The two trees merged next are the first by (weight, smallest symbol they
-    contain); a lone symbol gets length 1.
+    contain), the first of them under bit 0; a lone symbol gets the code 0.
     """
-    if not weights:
-        return {}
     if len(weights) == 1:
-        return {next(iter(weights)): 1}
-    parent: list[int] = []
-    heap = []
+        return dict.fromkeys(weights, "0")
     symbols = sorted(weights)
-    for i, s in enumerate(symbols):
-        parent.append(-1)
-        heap.append((weights[s], s, i))
+    above: list[tuple[int, str]] = [(-1, "")] * len(symbols)  # the parent of each node and the bit it lies under
+    heap = [(weights[s], s, i) for i, s in enumerate(symbols)]
     heapq.heapify(heap)
     while len(heap) > 1:
-        w1, s1, n1 = heapq.heappop(heap)
-        w2, s2, n2 = heapq.heappop(heap)
-        node = len(parent)
-        parent.append(-1)
-        parent[n1] = node
-        parent[n2] = node
-        heapq.heappush(heap, (w1 + w2, min(s1, s2), node))
-    depth = [0] * len(parent)
-    for node in range(len(parent) - 2, -1, -1):  # parents are created after their children
-        depth[node] = depth[parent[node]] + 1
-    return {s: depth[i] for i, s in enumerate(symbols)}
+        node = len(above)
+        above.append((-1, ""))
+        (w0, s0, n0), (w1, s1, n1) = heapq.heappop(heap), heapq.heappop(heap)
+        above[n0], above[n1] = (node, "0"), (node, "1")
+        heapq.heappush(heap, (w0 + w1, min(s0, s1), node))
+    codes = [""] * len(above)
+    for node in range(len(above) - 2, -1, -1):  # parents are created after their children
+        parent, bit = above[node]
+        codes[node] = codes[parent] + bit
+    return {s: codes[i] for i, s in enumerate(symbols)}
+
+
+def huffman_code_lengths(weights: dict[str, int]) -> dict[str, int]:
+    """Depth of each symbol in the Huffman tree of ``weights``; a lone symbol gets length 1."""
+    return {symbol: len(code) for symbol, code in huffman_codes(weights).items()}
 
 
 def code_length_table(counts: DataFrame) -> dict[str, int]:
@@ -61,3 +64,42 @@ def coded_size(articles: DataFrame, lengths: dict[str, int]) -> DataFrame:
     sized = articles.select("line_no", F.length("text").cast("long").alias("n_chars"), bits.alias("bits"))
     return sized.withColumn("bits_per_char", F.when(F.col("n_chars") > 0,
                                                     F.col("bits") / F.col("n_chars")))
+
+
+def pack_bits(bits: str) -> bytes:
+    """A string of 0 and 1 as bytes, first bit highest, the last byte filled with zeros."""
+    return np.packbits(np.frombuffer(bits.encode(), np.uint8) - ord("0")).tobytes()
+
+
+def text_decoder(codes: dict[str, str]):
+    """A function from ``(bytes, number of bits)`` to the text they stand for."""
+    symbols = {code: symbol for symbol, code in codes.items()}
+    # No code begins another, so the first alternative that fits is the right one.
+    next_code = re.compile("|".join(sorted(symbols, key=len)))
+
+    def decode(code: bytes, bits: int) -> str:
+        digits = (np.unpackbits(np.frombuffer(code, np.uint8), count=bits) + ord("0")).tobytes().decode()
+        return "".join(map(symbols.__getitem__, next_code.findall(digits))) if bits else ""
+
+    return decode
+
+
+def encode_texts(articles: DataFrame, codes: dict[str, str]) -> DataFrame:
+    """``(line_no, bits, code)``: each text in ``codes``, which must have all its symbols."""
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = str.maketrans(codes)
+        for batch in batches:
+            bits = [text.translate(table) for text in batch["text"]]
+            yield pd.DataFrame({"line_no": batch["line_no"], "bits": [len(b) for b in bits], "code": [pack_bits(b) for b in bits]})
+
+    return articles.select("line_no", "text").mapInPandas(encode, "line_no long, bits long, code binary")
+
+
+def decode_texts(coded: DataFrame, codes: dict[str, str]) -> DataFrame:
+    """``(line_no, text)`` of articles written by ``encode_texts``."""
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        text_of = text_decoder(codes)
+        for batch in batches:
+            yield pd.DataFrame({"line_no": batch["line_no"], "text": [text_of(c, n) for c, n in zip(batch["code"], batch["bits"])]})
+
+    return coded.select("line_no", "bits", "code").mapInPandas(decode, "line_no long, text string")

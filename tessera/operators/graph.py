@@ -1,16 +1,18 @@
 """Breadth-first search over an edge table ``(src, dst, label)``.
 
-Each round joins the frontier to the edges, drops states already reached, and
-keeps per new state the smallest label path (paths of one length compare
-label by label, so the smallest path to a state extends the smallest path to
-one of its predecessors).  Each round's new states are written to a reliable
-checkpoint, so every round starts from plain leaves: neither the plan nor the
-lineage a lost partition would replay grows with the depth.  The reached set
-is a union of those leaves, compacted into one checkpoint every few rounds.
+Each round joins the frontier to the edges, keeps per new state the smallest
+label path (paths of one length compare label by label, so the smallest path to
+a state extends the smallest path to one of its predecessors) and drops states
+already reached.  Each round's new states are written to a reliable checkpoint,
+so neither the plan nor the lineage a lost partition would replay grows with the
+depth.  The states reached so far are kept without their paths for the check, and
+every few rounds the levels since the last time are merged into one checkpoint.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,30 +25,32 @@ CHECKPOINT_EVERY = 8
 def shortest_paths(edges: DataFrame, start: int = 0, goal: int | None = None, max_depth: int | None = None,
                    checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
     """``(state, dist, path)`` for every state reachable from ``start`` (``start`` included
-    with distance 0 and an empty path); with ``goal`` only that state's row, if reachable."""
+    with distance 0 and an empty path); with ``goal`` only that state's row, if reachable,
+    and the search ends once it is reached."""
     spark = edges.sparkSession
     checkpoint_base(spark)
     e = edges.select("src", "dst", "label").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     frontier = spark.createDataFrame([(start, 0, [])], "state long, dist int, path array<string>")
-    reached = frontier
+    reached = frontier.select("state")
+    merged, levels = [], [frontier]
     depth = 0
     try:
-        while max_depth is None or depth < max_depth:
+        while depth != max_depth and start != goal:
             depth += 1
-            steps = frontier.join(e, frontier.state == e.src).select(
-                F.col("dst").alias("state"), F.concat("path", F.array("label")).alias("path"))
-            fresh = (steps.join(reached.select("state"), "state", "left_anti")
-                     .groupBy("state").agg(F.min("path").alias("path"))
-                     .select("state", F.lit(depth).alias("dist"), "path")).checkpoint()
-            if fresh.isEmpty():
+            steps = frontier.join(e, frontier.state == e.src).groupBy(F.col("dst").alias("state")).agg(
+                F.min(F.concat("path", F.array("label"))).alias("path"))
+            frontier = steps.join(reached, "state", "left_anti").select(
+                "state", F.lit(depth).alias("dist"), "path").checkpoint()
+            if frontier.isEmpty():
                 break
-            reached = reached.unionByName(fresh)
-            if depth % checkpoint_every == 0:
-                reached = reached.checkpoint()
-            frontier = fresh
-            if goal is not None and not fresh.filter(F.col("state") == goal).isEmpty():
+            levels.append(frontier)
+            reached = reached.unionByName(frontier.select("state"))
+            if goal is not None and not frontier.filter(F.col("state") == goal).isEmpty():
                 break
-        result = reached.checkpoint()
+            if depth % checkpoint_every == 0:
+                merged.append(reduce(DataFrame.unionByName, levels).checkpoint())
+                reached, levels = reached.checkpoint(), []
     finally:
         e.unpersist()
-    return result.filter(F.col("state") == goal) if goal is not None else result
+    states = reduce(DataFrame.unionByName, merged + levels)
+    return states.filter(F.col("state") == goal) if goal is not None else states

@@ -1,26 +1,21 @@
 """Anagram work over a dictionary table ``word`` and a phrase table ``(phrase_id, phrase)``.
 
-Lookups are equi-joins on the sorted-letter signature.  Spellable words of a
-signature are found by listing its sub-multisets (as sorted strings) and
-joining them with the dictionary's signatures, so no phrase is ever paired with
-words that cannot fit.  Signatures with very many sub-multisets are expanded
-one distinct character at a time instead, keeping only prefixes that some
-dictionary signature starts with.
+Lookups are equi-joins on the sorted-letter signature.  The words that can be
+spelled from a signature are found one distinct character at a time: each step
+adds up to as many copies of the character as there are, and keeps only what some
+dictionary signature starts with.  So no phrase is paired with words that cannot
+fit, and no letters are combined that begin no word.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.letters import (char_counts, counts_signature, folded, signature, sub_signature_count,
-                                 sub_signatures, subtract_counts)
+from ..functions.letters import char_counts, counts_signature, folded, signature, subtract_counts
 from ..functions.text import space_tokens
 from ..storage import checkpoint_base
 
-ONE_SHOT_LIMIT = 1 << 16
-
 
 def dictionary(words: DataFrame) -> DataFrame:
     """Distinct non-empty words with their signature: ``(word, signature)``."""
@@ -70,36 +65,19 @@ def _prefixes(dict_sigs: DataFrame) -> DataFrame:
         F.expr("substring(signature, 1, n)").alias("prefix")).distinct()
 
 
-def _pruned_subs(big: DataFrame, dict_sigs: DataFrame) -> DataFrame:
-    """Sub-multisets of many-subset signatures that are dictionary signatures, char by char."""
-    spark = big.sparkSession
-    checkpoint_base(spark)
-    entries = big.select("sig", F.array_sort(F.map_entries(char_counts("sig"))).alias("e"))
-    rounds = entries.agg(F.max(F.size("e"))).first()[0] or 0
-    prefixes = _prefixes(dict_sigs).persist(StorageLevel.MEMORY_AND_DISK)
-    frontier = entries.select("sig", "e", F.lit("").alias("sub"))
-    try:
-        for i in range(1, rounds + 1):
-            step = F.try_element_at("e", F.lit(i))
-            grown = frontier.select("sig", "e", F.explode(F.when(F.size("e") >= i, F.transform(
-                F.sequence(F.lit(0), step["value"]), lambda k: F.concat(F.col("sub"), F.repeat(step["key"], k))))
-                .otherwise(F.array(F.col("sub")))).alias("sub"))
-            frontier = grown.join(prefixes.withColumnRenamed("prefix", "sub"), "sub", "left_semi").checkpoint()
-    finally:
-        prefixes.unpersist()
-    return frontier.select("sig", "sub")
-
-
 def spellable_signatures(sigs: DataFrame, dict_sigs: DataFrame) -> DataFrame:
     """``(sig, sub)``: non-empty dictionary signatures that are sub-multisets of each ``sig``."""
-    sigs = sigs.select("sig").distinct().withColumn("_m", sub_signature_count("sig"))
-    small = sigs.filter(F.col("_m") <= ONE_SHOT_LIMIT).select("sig", F.explode(sub_signatures("sig")).alias("sub"))
-    big = sigs.filter(F.col("_m") > ONE_SHOT_LIMIT)
-    subs = small
-    if big.limit(1).count() > 0:
-        subs = small.unionByName(_pruned_subs(big, dict_sigs))
+    begun = sigs.select("sig").distinct().select(
+        "sig", F.array_sort(F.map_entries(char_counts("sig"))).alias("letters"), F.lit("").alias("sub"))
+    steps = begun.agg(F.max(F.size("letters"))).first()[0] or 0
+    prefixes = _prefixes(dict_sigs).withColumnRenamed("prefix", "sub")
+    for i in range(steps):
+        letter = F.get("letters", F.lit(i))
+        copies = F.sequence(F.lit(0), F.coalesce(letter["value"], F.lit(0)))
+        grown = F.transform(copies, lambda n: F.concat("sub", F.repeat(F.coalesce(letter["key"], F.lit("")), n)))
+        begun = begun.select("sig", "letters", F.explode(grown).alias("sub")).join(prefixes, "sub", "left_semi")
     known = dict_sigs.select(F.col("signature").alias("sub")).distinct()
-    return subs.filter(F.length("sub") > 0).join(known, "sub").select("sig", "sub")
+    return begun.filter(F.length("sub") > 0).join(known, "sub", "left_semi").select("sig", "sub")
 
 
 def spellable_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -114,24 +92,23 @@ def spellable_words(phrases: DataFrame, words: DataFrame) -> DataFrame:
 def phrase_anagrams(phrases: DataFrame, words: DataFrame, max_words: int = 3) -> DataFrame:
     """``(phrase_id, sentence)``: ordered word sequences (1..max_words, repeats allowed)
     whose letters add up exactly to the phrase's.  An empty phrase gives one empty
-    sequence.  Each round extends every open sequence by one spellable word."""
+    sequence.  Each round completes the open sequences that one more word can end, by
+    its signature, and extends all others by one spellable word."""
     d = dictionary(words)
-    spark = phrases.sparkSession
-    checkpoint_base(spark)
+    checkpoint_base(phrases.sparkSession)
     start = phrase_signatures(phrases).select("phrase_id", F.col("signature").alias("rem"),
                                               F.array().cast("array<string>").alias("sentence"))
-    done = [start.filter(F.col("rem") == "").select("phrase_id", "sentence")]
-    frontier = start.filter(F.col("rem") != "").checkpoint()
-    for _ in range(max_words):
+    result = start.filter(F.col("rem") == "").select("phrase_id", "sentence")
+    frontier = start.filter(F.col("rem") != "")
+    longer = F.concat("sentence", F.array("word")).alias("sentence")
+    for length in range(1, max_words + 1):
+        result = result.unionByName(frontier.join(d.withColumnRenamed("signature", "rem"), "rem").select("phrase_id", longer))
+        if length == max_words:
+            break
         moves = spellable_signatures(frontier.select(F.col("rem").alias("sig")), d.select("signature"))
-        moves = moves.withColumn("next", counts_signature(subtract_counts(char_counts("sig"), char_counts("sub"))))
-        stepped = (frontier.join(moves.withColumnRenamed("sig", "rem"), "rem")
-                   .join(d.withColumnRenamed("signature", "sub"), "sub")
-                   .select("phrase_id", F.col("next").alias("rem"),
-                           F.concat("sentence", F.array("word")).alias("sentence"))).checkpoint()
-        done.append(stepped.filter(F.col("rem") == "").select("phrase_id", "sentence"))
-        frontier = stepped.filter(F.col("rem") != "")
-    result = done[0]
-    for part in done[1:]:
-        result = result.unionByName(part)
+        moves = moves.filter(F.col("sub") != F.col("sig")).select(
+            F.col("sig").alias("rem"), F.col("sub").alias("signature"),
+            counts_signature(subtract_counts(char_counts("sig"), char_counts("sub"))).alias("next"))
+        frontier = frontier.join(moves, "rem").join(d, "signature").select(
+            "phrase_id", F.col("next").alias("rem"), longer).checkpoint()
     return result

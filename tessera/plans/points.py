@@ -40,6 +40,19 @@ def kmeans_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmeans_job(_points(spark, tables_dir)).result
 
 
+def kmeans_places_job(points: DataFrame, k: int = K, seed: int = SEED, eta: float = ETA,
+                      max_rounds: int = MAX_ROUNDS) -> JobResult:
+    """The k-means job on distinct places with weights; seeds are drawn from the single points."""
+    seeds = ops.centroid_list(ops.seed_centroids(points, k, seed))
+    places = ops.weighted_places(points)
+    run = lloyd(places, seeds, eta=eta, max_rounds=max_rounds, weight="weight")
+    return JobResult(ops.place_sizes(places, run.centroids), {"rounds": run.rounds}).log("kmeans_points_weighted")
+
+
+def kmeans_points_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kmeans_places_job(_points(spark, tables_dir)).result
+
+
 def generate_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generate(spark, read_table(spark, tables_dir, "points").count(), K)
 

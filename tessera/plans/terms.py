@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import coding, terms
 from ..report import JobResult
 from ..sources.dump import parse_dump_lines
+from ..storage import scratch_path
 from ..tables import read_table
 
 # Terms ranked case-insensitively by the ``rank_terms`` query.
@@ -74,8 +76,16 @@ def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_dump_lines(read_table(spark, tables_dir, "dump_lines"), drop_bad=True).articles
 
 
+def read_page_dump_job(lines: DataFrame, folder: str) -> JobResult:
+    """Parse the dump; lines without the title/text marker are written to ``folder`` with their ``line_no``."""
+    parsed = parse_dump_lines(lines, drop_bad=True)
+    parsed.rejected.write.parquet(folder)
+    report = {"bad_lines": lines.sparkSession.read.parquet(folder).count(), "bad_lines_folder": folder}
+    return JobResult(parsed.articles, report).log("read_page_dump")
+
+
 def read_page_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return articles(spark, tables_dir)
+    return read_page_dump_job(read_table(spark, tables_dir, "dump_lines"), scratch_path(spark, "bad-lines")).result
 
 
 def filter_token(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,30 +125,50 @@ def coded_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coding.coded_size(arts, coding.code_length_table(terms.char_counts(arts)))
 
 
+def encode_articles_job(arts: DataFrame, folder: str) -> JobResult:
+    """Fit one prefix code to all texts and write the code table and the coded articles to ``folder``.
+
+    The articles are read back and decoded; the job fails if a text differs.
+    Texts are compared by their hashes, so that they are not shuffled.
+    """
+    spark = arts.sparkSession
+    codes = coding.huffman_codes({r["symbol"]: int(r["n"]) for r in terms.char_counts(arts).collect()})
+    spark.createDataFrame(list(codes.items()), "symbol string, code string").write.parquet(f"{folder}/codes")
+    coding.encode_texts(arts, codes).write.parquet(f"{folder}/articles")
+    coded = spark.read.parquet(f"{folder}/articles")
+
+    def hashed(texts: DataFrame) -> DataFrame:
+        return texts.select("line_no", F.sha2("text", 256).alias("digest")).groupBy("line_no", "digest").count()
+
+    differing = hashed(arts).join(hashed(coding.decode_texts(coded, codes)), ["line_no", "digest", "count"], "left_anti").count()
+    if differing:
+        raise ValueError(f"{differing} coded articles do not decode to their text")
+    return JobResult(coded, {"symbols": len(codes), "folder": folder}).log("encode_articles")
+
+
+def encode_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encode_articles_job(articles(spark, tables_dir), scratch_path(spark, "coded-articles")).result
+
+
 def rank_languages_job(lines: DataFrame, languages=terms.LANGUAGES, verify: bool = True) -> JobResult:
     """Parse the dump, set bad lines aside, and rank the languages by article count.
 
     With ``verify`` the naive, index-based and one-pass rankings are computed
-    from the same tokenised articles and must agree.
+    from the same articles and must agree.
     """
     parsed = parse_dump_lines(lines, drop_bad=True)
     report = {"bad_lines": parsed.rejected.count()}
-    ranking = terms.rank_terms(parsed.articles, languages)
-    if verify:
-        mentions = terms.term_mentions(parsed.articles, languages).persist()
-        try:
-            naive = {tuple(r) for r in terms.rank_terms_naive(parsed.articles, languages).collect()}
-            from_index = {tuple(r) for r in terms.rank_terms_from_index(mentions).collect()}
-            one_pass = {tuple(r) for r in terms.rank_terms_present(parsed.articles, languages).collect()}
-        finally:
-            mentions.unpersist()
-        present = {(t, n) for t, n, _ in naive if n > 0}
-        agree = ({(t, n) for t, n, _ in from_index} == present
-                 and {(t, n) for t, n, _ in one_pass} == present)
-        if not agree:
-            raise AssertionError("term rankings disagree")
-        report["rankings_agree"] = agree
-    return JobResult(ranking, report).log("rank_languages")
+    if not verify:
+        return JobResult(terms.rank_terms(parsed.articles, languages), report).log("rank_languages")
+    naive = terms.rank_terms_naive(parsed.articles, languages)
+    rows = [tuple(r) for r in naive.collect()]
+    present = {(t, n) for t, n, _ in rows if n > 0}
+    from_index = terms.rank_terms_from_index(terms.term_mentions(parsed.articles, languages))
+    one_pass = terms.rank_terms_present(parsed.articles, languages)
+    if any({(r["term"], r["n"]) for r in other.collect()} != present for other in (from_index, one_pass)):
+        raise AssertionError("term rankings disagree")
+    report["rankings_agree"] = True
+    return JobResult(lines.sparkSession.createDataFrame(rows, naive.schema), report).log("rank_languages")
 
 
 def rank_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,8 @@ def test_small_graph(spark):
     goal = graph.shortest_paths(df, 0, goal=4).collect()
     assert [(r.state, r.dist) for r in goal] == [(4, 3)]
     assert graph.shortest_paths(df, 0, goal=6).count() == 0
+    assert [tuple(r) for r in graph.shortest_paths(df, 0, goal=0).collect()] == [(0, 0, [])]
+    assert {r.state for r in graph.shortest_paths(df, 0, max_depth=1).collect()} == {0, 1, 2}
 
 
 def test_table_matches_python(spark):
@@ -45,3 +47,6 @@ def test_table_matches_python(spark):
     rows = [(r.src, r.dst, r.label) for r in spark.read.parquet(f"{folder}/moves.parquet").collect()]
     got = {r.state: (r.dist, tuple(r.path)) for r in jobs.shortest_paths(spark, folder).collect()}
     assert got == _bfs_python(rows)
+    top = max(max(s, d) for s, d, _ in rows)
+    goal = [(r.goal, r.dist, tuple(r.path)) for r in jobs.shortest_path_to_goal(spark, folder).collect()]
+    assert goal == ([(top, *got[top])] if top in got else [])

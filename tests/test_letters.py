@@ -57,21 +57,6 @@ def test_spellable_matches_brute_force(spark):
     assert got == want
 
 
-def test_sub_signatures_count_abba(spark):
-    df = spark.createDataFrame([("aabb",)], "sig string")
-    from tessera.functions.letters import sub_signatures
-    subs = df.select(sub_signatures("sig").alias("s")).first().s
-    assert len(subs) == 9 and "" in subs
-
-
-def test_pruned_path_matches_one_shot(spark, monkeypatch):
-    phrases = ["abba", "Linux rulez", "married"]
-    one = sorted(tuple(r) for r in ops.spellable_words(_phrases(spark, phrases), _words(spark, DICT)).collect())
-    monkeypatch.setattr(ops, "ONE_SHOT_LIMIT", 1)
-    pruned = sorted(tuple(r) for r in ops.spellable_words(_phrases(spark, phrases), _words(spark, DICT)).collect())
-    assert one == pruned
-
-
 def _anagrams_python(phrase, words, max_words):
     target = _sig(phrase)
     words = sorted(set(w for w in words if w))

@@ -77,3 +77,21 @@ def test_generated_kmeans_runs(spark):
     rows = jobs.kmeans_generated(spark, folder).collect()
     assert len(rows) == 32
     assert sum(r.size for r in rows) == spark.read.parquet(f"{folder}/points.parquet").count()
+
+
+def test_weighted_places_give_the_same_clusters(spark):
+    folder = tables_dir("sf0.01")
+    single = {r.cluster: r for r in jobs.kmeans_points(spark, folder).collect()}
+    places = jobs.kmeans_points_weighted(spark, folder).collect()
+    assert len(places) == len(single)
+    for r in places:
+        want = single[r.cluster]
+        assert (r.x, r.y, r.z) == pytest.approx((want.x, want.y, want.z), abs=1e-9)
+        assert r.size == want.size and 0 <= r.places <= r.size
+    distinct = spark.read.parquet(f"{folder}/points.parquet").select("features").distinct().count()
+    assert sum(r.places for r in places) == distinct
+
+
+def test_signed_zeros_are_one_place(spark):
+    pts = spark.createDataFrame([(0, 0.0, 1.0, 2.0), (1, -0.0, 1.0, 2.0)], "id long, x double, y double, z double")
+    assert [r.weight for r in ops.weighted_places(pts).collect()] == [2]

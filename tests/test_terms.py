@@ -155,3 +155,48 @@ def test_coded_size_total_on_table(spark):
     lengths = coding.huffman_code_lengths(counts)
     total = sum(r.bits for r in jobs.coded_size(spark, folder).collect())
     assert total == sum(counts[s] * lengths[s] for s in counts)
+
+
+def test_codes_are_read_from_the_root_down():
+    assert coding.huffman_codes({"e": 1, "t": 2, "x": 4}) == {"e": "00", "t": "01", "x": "1"}
+    assert coding.huffman_codes({"b": 1, "a": 1}) == {"a": "0", "b": "1"}
+    assert coding.huffman_codes({"z": 9}) == {"z": "0"}
+    assert coding.huffman_codes({}) == {}
+
+
+@settings(max_examples=50, deadline=None)
+@given(st.text(max_size=60))
+def test_coded_text_round_trip(text):
+    codes = coding.huffman_codes(Counter(text + "ab"))
+    bits = "".join(codes[c] for c in text)
+    assert coding.text_decoder(codes)(coding.pack_bits(bits), len(bits)) == text
+
+
+def test_encode_articles(spark, caplog):
+    folder = tables_dir("sf0.01")
+    with caplog.at_level("INFO", "tessera"):
+        coded = {r.line_no: (r.bits, bytes(r.code)) for r in jobs.encode_articles(spark, folder).collect()}
+    assert "encode_articles" in caplog.text
+    texts = {r.line_no: r.text for r in jobs.articles(spark, folder).collect()}
+    codes = coding.huffman_codes(Counter("".join(texts.values())))
+    assert set(coded) == set(texts)
+    for line, text in texts.items():
+        bits = "".join(codes[c] for c in text)
+        padded = bits + "0" * (-len(bits) % 8)
+        assert coded[line] == (len(bits), int("1" + padded, 2).to_bytes(len(padded) // 8 + 1, "big")[1:])
+
+
+def test_empty_texts_are_coded_as_nothing(spark, tmp_path):
+    arts = _articles(spark, [(1, "t", ""), (2, "t", "aaa")])
+    got = {r.line_no: (r.bits, bytes(r.code)) for r in jobs.encode_articles_job(arts, str(tmp_path / "c")).result.collect()}
+    assert got == {1: (0, b""), 2: (3, b"\x00")}
+
+
+def test_bad_lines_are_handed_over(spark, tmp_path, caplog):
+    lines = spark.createDataFrame([(1, "<page> <title>T</title><text>body</text>  </page>"), (2, "cut off")],
+                                  "line_no long, line string")
+    folder = str(tmp_path / "bad")
+    with caplog.at_level("INFO", "tessera"):
+        assert jobs.read_page_dump_job(lines, folder).result.count() == 1
+    assert "'bad_lines': 1" in caplog.text
+    assert [tuple(r) for r in spark.read.parquet(folder).collect()] == [(2, "cut off")]
