@@ -136,17 +136,19 @@ class Scorer:
 
 
 def _sample(documents: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` documents, chosen by the hash of their texts."""
+    """About ``rows`` documents, chosen by the hash of id and text, so that copies of a text aren't taken all together."""
     share = rows / max(documents.count(), 1)
-    return documents if share >= 1 else documents.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
+    return documents if share >= 1 else documents.where(place < int(share * (1 << 40)))
 
 
 def fit_scorer(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Scorer:
     """Estimate the heuristics' accuracies over all of ``documents`` and fit the scorer on about ``sample_rows`` of them.
 
-    Only ``text`` is read.  An empty table gives a scorer that keeps everything.
+    Texts alone are scored; ``doc_id`` only helps to choose the sample.  An empty
+    table gives a scorer that keeps everything.
     """
-    texts = documents.select(F.col("text").cast("string"))
+    texts = documents.select("doc_id", F.col("text").cast("string"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in bounded_slices(batches):
@@ -156,7 +158,7 @@ def fit_scorer(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Scorer:
             yield pa.RecordBatch.from_arrays([pa.array(pattern, pa.int64()), pa.array(counts, pa.int64())], names=["pattern", "n"])
 
     # at most 3 ** heuristics patterns, however many documents there are
-    counted = texts.mapInArrow(count, "pattern long, n long").groupBy("pattern").agg(F.sum("n")).orderBy("pattern").collect()
+    counted = texts.select("text").mapInArrow(count, "pattern long, n long").groupBy("pattern").agg(F.sum("n")).orderBy("pattern").collect()
     if not counted:
         return Scorer(np.zeros(FEATURES), 1.0)
     pattern, counts = np.array(counted).T
@@ -172,7 +174,7 @@ def fit_scorer(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Scorer:
             yield pa.RecordBatch.from_arrays([pa.array(target), pa.ListArray.from_arrays(first, pa.array(bucket, pa.int64())),
                                               pa.ListArray.from_arrays(first, pa.array(share))], names=["target", "bucket", "share"])
 
-    sample = _sample(texts, sample_rows).mapInArrow(features, "target double, bucket array<long>, share array<double>").toArrow()
+    sample = _sample(texts, sample_rows).select("text").mapInArrow(features, "target double, bucket array<long>, share array<double>").toArrow()
     bucket, share = (sample.column(c).combine_chunks() for c in ("bucket", "share"))
     row = np.repeat(np.arange(len(sample)), bucket.value_lengths().to_numpy())
     return Scorer.fit(row, bucket.flatten().to_numpy(), share.flatten().to_numpy(), sample.column("target").to_numpy())

@@ -145,8 +145,8 @@ def learn(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     """
     known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     share = min(1.0, sample_rows / max(known.count(), 1))
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("toxicity")), F.lit(1 << 20))
-    known = known.where(place < int(share * (1 << 20))).select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"), (place % 2).alias("half"))
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("toxicity")), F.lit(1 << 40))
+    known = known.where(place < int(share * (1 << 40))).select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"), (place % 2).alias("half"))
     # about sample_rows short rows at most, so texts need no shuffle to meet their labels
     rows = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(known), "doc_id")
 

@@ -46,3 +46,8 @@ def test_odd_rows(spark):
 def test_empty_table(spark):
     table = spark.createDataFrame([], TABLE)
     assert quality.keep_good(table, quality.fit_scorer(table)).collect() == []
+
+
+def test_sample_takes_a_share_of_the_copies(spark):
+    table = spark.range(10_000).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"))
+    assert 400 < quality._sample(table, 500).count() < 600
