@@ -79,6 +79,17 @@ def time_use_summary(df: DataFrame) -> DataFrame:
     return df.filter(F.col("telfs") <= 4).select(*label_columns(), *hour_columns(df))
 
 
+def distinct_summary(df: DataFrame, id_col: str = "tucaseid") -> DataFrame:
+    """``time_use_summary`` with identical repeated rows counted once.
+
+    Copies meet by their id and a hash of all cells, so the shuffle carries the
+    summary instead of every activity column.
+    """
+    summary = df.filter(F.col("telfs") <= 4).select(
+        id_col, F.xxhash64(*map(quote, df.columns)).alias("_cells"), *label_columns(), *hour_columns(df))
+    return summary.distinct().select(*LABELS, *HOURS)
+
+
 def conform_summary(df: DataFrame) -> DataFrame:
     """The six summary fields by name, typed as ``SUMMARY_SCHEMA``; a missing field fails."""
     missing = [f.name for f in SUMMARY_SCHEMA if f.name not in df.columns]

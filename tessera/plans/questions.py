@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import clustering, sampling, threads
 from ..operators.terms import LANGUAGES
 from ..report import JobResult
+from ..storage import checkpoint_base
 from ..tables import read_table
 from .kmeans import lloyd_integer
 
@@ -30,6 +31,12 @@ def vectors_of(postings: DataFrame, spread: int = SPREAD, categories=LANGUAGES)
     return threads.category_vectors(threads.best_answer_score(postings), categories, spread)
 
 
+def scored_once(postings: DataFrame) -> DataFrame:
+    """``best_answer_score`` kept in a checkpoint, for jobs that read it several times."""
+    checkpoint_base(postings.sparkSession)
+    return threads.best_answer_score(postings).checkpoint()
+
+
 def language_seeds(vectors: DataFrame, spread: int = SPREAD, per_group: int = SEEDS_PER_LANGUAGE,
                    categories=LANGUAGES, seed: int = 42) -> DataFrame:
     """``(cluster, question_id, x, y)``: ``per_group`` seeds per language, cluster = index × per_group + place.
@@ -70,7 +77,7 @@ def cluster_questions_job(postings: DataFrame, categories=LANGUAGES, spread: int
     """
     if sample is not None:
         postings = sampling.sample_fraction(postings, sample)
-    scored = threads.best_answer_score(postings)
+    scored = scored_once(postings)
     vectors = threads.category_vectors(scored, categories, spread)
     report = {"orphan_answers": threads.orphan_answer_count(postings),
               "untagged_questions": threads.untagged_count(scored, categories)}
@@ -120,14 +127,14 @@ def sample_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vectors = vectors_of(_postings(spark, tables_dir))
+    vectors = threads.category_vectors(scored_once(_postings(spark, tables_dir)), LANGUAGES, SPREAD)
     run = lloyd_integer(_weighted(vectors), _centroids(language_seeds(vectors)), weight="w")
     centroids = spark.createDataFrame([(c, p[0], p[1]) for c, p in run.centroids], "cluster int, x long, y long")
     return JobResult(centroids, {"rounds": run.rounds, "last_shift": run.last_shift}).log("kmeans_integer").result
 
 
 def cluster_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vectors = vectors_of(_postings(spark, tables_dir))
+    vectors = threads.category_vectors(scored_once(_postings(spark, tables_dir)), LANGUAGES, SPREAD)
     return clustering.cluster_profile(_weighted(vectors), _centroids(language_seeds(vectors)),
                                       LANGUAGES, SPREAD, weight="w")
 

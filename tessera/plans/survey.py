@@ -20,8 +20,7 @@ def time_use_by_life_period_job(raw: DataFrame, show: bool = False) -> JobResult
     count once; respondents outside the labour force are left out.
     """
     report = {"blank_rows": survey.blank_rows(raw).count()}
-    clean = survey.complete_rows(raw).distinct()
-    summary = survey.time_use_summary(clean)
+    summary = survey.distinct_summary(survey.complete_rows(raw))
     grouped = survey.time_use_grouped(summary)
     if show:
         raw.show()
