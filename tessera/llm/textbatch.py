@@ -51,8 +51,9 @@ class Words:
         """A code for each word, and the distinct strings that the codes stand for."""
         coded = self.array().dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False)[::2]
-        used, codes = np.unique(codes, return_inverse=True) if len(codes) else (codes, codes)
-        return codes, coded.dictionary.take(pa.array(used))
+        used = np.zeros(len(coded.dictionary), bool)  # separators have codes too
+        used[codes] = True
+        return (np.cumsum(used) - 1)[codes], coded.dictionary.filter(pa.array(used))
 
     def lookup(self, vocabulary: pa.Array) -> np.ndarray:
         """Position of each word in ``vocabulary`` plus 1, or 0 for a word that it lacks."""

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -132,7 +133,7 @@ def text_encoder(tokenizer_json: str):
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, sizes.sum()), sizes
+        return np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
     def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = encode([t or "" for t in texts.to_pylist()])
