@@ -1,15 +1,17 @@
-"""Post feeds as JSON: one array document per feed, or JSON Lines.
+"""Post feeds as JSON: array documents, one or several per feed, or JSON Lines.
 
 A feed document is a JSON array of objects with ``text`` and the share count
 under ``retweets`` or ``retweet_count``.  The feed's user name is not inside
 the objects; it comes from the folder layout (``user=<name>/``) or the file
 name (``<name>.json``).  Documents are read whole, one per row, and exploded
-with their array positions, which keep each feed's input order.
+with their array positions, which keep each feed's input order.  A long feed comes
+as several documents in folders ``document=<number>/`` below its own, which are
+read in parallel; positions go on from one to the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 POST_ARRAY = "array<struct<text:string, retweets:double, retweet_count:double>>"
@@ -24,8 +26,16 @@ def read_json_posts(spark: SparkSession, path: str) -> DataFrame:
     """
     docs = spark.read.text(path, wholetext=True).select("*", F.col("_metadata.file_name").alias("_file"))
     user = F.col("user") if "user" in docs.columns else F.regexp_extract("_file", r"^(.*?)(\.json)?$", 1)
-    elems = docs.select(user.alias("user"), F.posexplode(F.from_json("value", POST_ARRAY, {"mode": "FAILFAST"})).alias("pos", "e"))
-    return elems.select("user", F.col("pos").cast("int"), F.col("e.text").alias("text"),
+    numbered = [F.col("document").cast("long").alias("document")] if "document" in docs.columns else []
+    docs, before = docs.select(user.alias("user"), "value", *numbered), F.lit(0)
+    if numbered:
+        earlier = Window.partitionBy("of_user").orderBy("of_document").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = docs.select(F.col("user").alias("of_user"), F.col("document").alias("of_document"), F.json_array_length("value").alias("size"))
+        starts = sizes.select("of_user", "of_document", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+        docs = docs.join(F.broadcast(starts), F.col("user").eqNullSafe(F.col("of_user")) & F.col("document").eqNullSafe(F.col("of_document")))
+        before = F.col("before")
+    elems = docs.select("user", before.alias("before"), F.posexplode(F.from_json("value", POST_ARRAY, {"mode": "FAILFAST"})).alias("pos", "e"))
+    return elems.select("user", (F.col("before") + F.col("pos")).cast("int").alias("pos"), F.col("e.text").alias("text"),
                         F.coalesce("e.retweets", "e.retweet_count").cast("int").alias("retweets"))
 
 

@@ -67,6 +67,15 @@ def test_json_feed_reader(spark, tmp_path):
     assert got == [("feedA", 0, "héllo \U0001F600", 51), ("feedA", 1, "b", 3), ("feedA", 2, "c", None)]
 
 
+def test_positions_go_on_in_a_feeds_next_document(spark, tmp_path):
+    for user, number, texts in [("a", 2, "cd"), ("a", 10, "e"), ("a", 0, "ab"), ("b", 2, "xy")]:
+        folder = tmp_path / f"user={user}" / f"document={number}"
+        folder.mkdir(parents=True)
+        (folder / "part.txt").write_text(json.dumps([{"text": t, "retweets": 1.0} for t in texts]))
+    got = sorted((r.user, r.pos, r.text) for r in read_json_posts(spark, str(tmp_path)).collect())
+    assert got == [("a", k, t) for k, t in enumerate("abcde")] + [("b", 0, "x"), ("b", 1, "y")]
+
+
 def test_malformed_feed_is_an_error(spark, tmp_path):
     # made-up feed that is cut off in the middle of a post
     (tmp_path / "feed.json").write_text('[{"text": "whole", "retweets": 1}, {"text": "cut')
