@@ -14,13 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranking import rank_rows
+from ..storage import checkpoint_base
 
 BITS = 6             #: each column is cut into 2 ** BITS ranges at most
-SAMPLE_ROWS = 4096   #: rows from which the cuts are taken
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -44,18 +44,31 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def range_cuts(rows: DataFrame, columns: list[str], bits: int, sample_rows: int) -> list[list]:
-    """For each column the values that begin a new range, from the rows whose hashes are smallest."""
-    sample = rows.select(*columns).orderBy(F.xxhash64(*rows.columns)).limit(sample_rows).collect()
-    cuts = []
-    for k in range(len(columns)):
-        values = sorted(r[k] for r in sample if r[k] is not None)
-        places = (len(values) * i // (1 << bits) for i in range(1, 1 << bits))
-        cuts.append(sorted({values[p] for p in places}) if values else [])
+def range_cuts(rows: DataFrame, columns: list[str], bits: int) -> list[list]:
+    """For each column the values that begin a new range, from how often every value occurs.
+
+    Up to 2 ** bits different values have a range each; more are cut into ranges of
+    about as many rows.
+    """
+    checkpoint_base(rows.sparkSession)
+    most, cuts = 1 << bits, []
+    for name in columns:
+        counts = rows.select(F.col(name).alias("value")).where("value is not null").groupBy("value").agg(F.count("*").alias("n"))
+        # the running number of rows, from the values' order within parts and the sizes of the parts before
+        counts = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+        begins = [r.value for r in counts.select("value").orderBy("value").limit(most + 1).collect()]
+        if len(begins) > most:
+            sizes = dict(counts.groupBy("part").agg(F.sum("n")).collect())
+            starts = np.cumsum([0, *(sizes.get(p, 0) for p in range(max(sizes) + 1))]).tolist()
+            earlier = F.coalesce(F.sum("n").over(Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+            before = F.array(*[F.lit(s).cast("long") for s in starts])[F.col("part")] + earlier
+            place = F.call_function("div", before * most, F.lit(starts[-1]).cast("long"))
+            begins = sorted(r.value for r in counts.select("value", place.alias("place")).groupBy("place").agg(F.min("value").alias("value")).collect())
+        cuts.append(begins[1:])
     return cuts
 
 
-def curve_shards(rows: DataFrame, key: str, columns: list[str], shards: int, bits: int = BITS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def curve_shards(rows: DataFrame, key: str, columns: list[str], shards: int, bits: int = BITS) -> DataFrame:
     """Put every row into one of ``shards`` runs along the curve through ``columns``, with sizes at most one apart.
 
     Adds ``curve`` (place of the row's cell), ``shard`` and ``slot`` (the row's
@@ -64,7 +77,7 @@ def curve_shards(rows: DataFrame, key: str, columns: list[str], shards: int, bit
     lie in a column's first range.  An empty table stays empty.  ``rows`` must
     not have columns of the added names.
     """
-    cuts = range_cuts(rows, columns, bits, sample_rows)
+    cuts = range_cuts(rows, columns, bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -34,3 +34,14 @@ def test_nulls_ties_and_few_rows(spark):
     got = curve_shards(spark.createDataFrame(rows, TABLE), "id", ["lang", "size"], 3).collect()
     assert sorted(Counter(r.shard for r in got).values()) == [1, 1, 2]
     assert curve_shards(spark.createDataFrame([], TABLE), "id", ["lang", "size"], 3).collect() == []
+
+
+def test_ranges_come_from_all_rows(spark):
+    # a rare value between two common ones has a range of its own
+    rows = [(i, "b" if i == 100 else "a" if i < 100 else "c", i, None) for i in range(300)]
+    table = spark.createDataFrame(rows, TABLE)
+    places = {(r.lang, r.curve) for r in curve_shards(table, "id", ["lang"], 4).collect()}
+    assert len(places) == len({curve for _, curve in places}) == 3
+    # many values are cut into ranges of about as many rows
+    ranges = Counter(r.curve for r in curve_shards(table, "id", ["size"], 4).collect())
+    assert len(ranges) == 64 and set(ranges.values()) == {4, 5}
