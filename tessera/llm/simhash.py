@@ -224,6 +224,19 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(part[3][a]), pa.array(part[3][b])], names=["a", "b"])
 
 
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """The fingerprint (``print``) of every row in place of its ``text``, kept in a checkpoint."""
+    others = [c for c in documents.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bounded_slices(batches, limit=4 << 20):
+            prints = fingerprints(rows.column("text"), shingle_words).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), pa.array(prints)], names=[*others, "print"])
+
+    checkpoint_base(documents.sparkSession)
+    return documents.mapInArrow(run, ", ".join(f"{c} long" for c in [*others, "print"])).checkpoint()
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Fingerprint and component of every row of ``documents`` (``doc_id``, ``text``; further columns are ignored).
 
@@ -235,13 +248,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     null doc_id make no links; they belong to the component of their
     fingerprint, or to none (null) if no other row has it.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bounded_slices(batches, limit=4 << 20):
-            prints = fingerprints(rows.column("text"), shingle_words).view(np.int64)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(prints)], names=["doc_id", "print"])
-
-    checkpoint_base(documents.sparkSession)
-    printed = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, print long").checkpoint()
+    printed = _fingerprinted(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), shingle_words)
     distinct = printed.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("node"))
     roots = connected_components(near_links(distinct))
     classes = distinct.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
@@ -250,6 +257,27 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each component, that with the smallest doc_id, in all its columns; rows without a doc_id stay."""
-    extra = near_duplicates(documents, shingle_words).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group of near-duplicates, that with the smallest doc_id, in all its columns.
+
+    Rows without a doc_id link like others and stay only if no row of their group
+    has one.  Rows are told apart by doc_id and text; of those that agree in both
+    one stays.
+    """
+    text = F.col("text").cast("string")
+    printed = _fingerprinted(documents.select(F.col("doc_id").cast("long").alias("of_id"), F.xxhash64(text).alias("of_text"), text.alias("text")), shingle_words)
+    first = F.min(F.struct(F.col("of_id").isNull().alias("unnamed"), "of_id", "of_text")).alias("first")
+    distinct = printed.groupBy("print").agg(first).withColumn("node", F.col("print"))
+    roots = connected_components(near_links(distinct))
+    stay = distinct.join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
+    stay = stay.select(F.col("first.of_id").alias("id"), F.col("first.of_text").alias("key"), F.lit(True).alias("stays"))
+
+    rows = printed.groupBy("of_id", "of_text").agg(F.count("*").alias("n"))
+    marked = rows.join(stay, F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_text") == F.col("key")), "left")
+    marked = marked.where("stays is null or n > 1").select("of_id", "of_text", "stays").checkpoint()
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of_id")) & (F.xxhash64(text) == F.col("of_text"))
+    kept, repeated = documents.join(marked, same, "left_anti"), marked.where("stays")
+    if repeated.isEmpty():
+        return kept
+    row = F.struct(*documents.columns)
+    one = documents.join(repeated, same).groupBy("of_id", "of_text").agg(F.min_by(row, F.to_json(row)).alias("row"))
+    return kept.unionByName(one.select("row.*"))

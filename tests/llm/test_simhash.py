@@ -96,4 +96,11 @@ def test_documents(spark):
 def test_one_document_of_each_component_stays(spark):
     kept = simhash.drop_near_duplicates(spark.createDataFrame(documents(), TABLE))
     assert kept.columns == ["doc_id", "text", "component_id"]
-    assert sorted((r.doc_id for r in kept.collect()), key=repr) == sorted([5, 2, 3, 3, None, None], key=repr)
+    assert sorted((r.doc_id for r in kept.collect()), key=repr) == sorted([5, 2, 3, None], key=repr)
+
+
+def test_rows_are_removed_by_more_than_their_doc_id(spark):
+    one, other = (" ".join(f"{word}{k}" for k in range(300)) for word in ("alpha", "beta"))
+    rows = [(1, one, None), (7, one, None), (7, other, None), (None, "lonely text", None), (None, "lonely text", None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, TABLE)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=repr) == sorted([(1, one), (7, other), (None, "lonely text")], key=repr)
