@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_base(spark: SparkSession) -> str:
@@ -36,3 +36,15 @@ def checkpoint_base(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint directory."""
     return f"{checkpoint_base(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``table`` to a fresh scratch folder and read it from there.
+
+    Like a checkpoint this cuts the lineage, but Spark also learns how large the
+    table really is.  After a checkpoint it goes on multiplying the estimates of
+    all joins before, which in a loop soon takes longer than the work itself.
+    """
+    path = scratch_path(table.sparkSession, label)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
