@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from ..storage import scratch_path
 from ..tables import read_table
-from . import bpe, curve_shards, decontamination, quality, simhash, token_files, toxicity, warc, weighted_sampling, wrappers
+from . import (
+    bpe, collocations, cover_tree, curve_shards, decontamination, lexical_search, quality, simhash, token_files, toxicity, warc,
+    weighted_sampling, wrappers,
+)
 
 END_ID = 2  #: token id behind each document in token files
 SHARDS = 16
@@ -90,3 +93,19 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return wrappers.extract_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of near-duplicates of every embedding, the group it belongs to, and whether it stands for that group."""
+    linked = cover_tree.near_vectors(read_table(spark, tables_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their rare words."""
+    return lexical_search.ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
