@@ -34,9 +34,9 @@ BEST = 2000                 #: phrases returned for each language
 COVERED_PERCENT = 50        #: a phrase is dropped if so much of it lies in one longer phrase
 NO_LANGUAGE = "und"
 
-SLICE_BYTES = 4 << 20       #: text handled at a time in a task
-MOST_PHRASES = 400_000      #: phrases that a task holds before it spills
-MOST_WORDS = 250_000        #: words that a task numbers before it spills everything and starts anew
+SLICE_BYTES = 2 << 20       #: text handled at a time in a task
+MOST_PHRASES = 300_000      #: phrases that a task holds before it spills
+MOST_WORDS = 200_000        #: words that a task numbers before it spills everything and starts anew
 TABLE_PHRASES = 20_000      #: phrases in a hash table before it bursts
 FIRST_WORD_PARTS = 16       #: parts into which the phrases with one first word are dealt when runs are merged
 FILTER_BITS = 1 << 26
@@ -144,7 +144,7 @@ def _counter(length: int, shorter) -> Callable:
             if not len(words):
                 continue
             row = np.repeat(np.arange(len(rows)), np.diff(words.first))
-            piece = np.cumsum(_BREAKS[words.data])[words.starts]
+            piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.starts]
             codes, distinct = words.encode()
             langs = rows.column("lang").dictionary_encode()
             pairs, codes = np.unique(codes * len(langs.dictionary) + langs.indices.to_numpy()[row], return_inverse=True)

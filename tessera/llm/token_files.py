@@ -1,7 +1,7 @@
 """Token files: the ids of all documents one after the other, with compact document boundaries.
 
-A file is a run of segments in ascending order of doc_id, and files in the
-order of their names go on where the one before ended.  A segment has a header
+A file is a run of segments in ascending order of doc_id, and files, in the order
+of the numbers in their names, go on where the one before ended.  A segment has a header
 of eight little-endian 64-bit numbers (mark, documents, documents without an
 id, token ids, smallest doc_id, bytes per token id, bytes of the boundaries,
 bytes of the doc_ids), then the boundaries and the doc_ids in Elias-Fano form,
@@ -14,6 +14,7 @@ of every 256th number in the unary part makes ``select`` a short scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -31,7 +32,9 @@ from .wordcache import WordEncoder, words_stand_alone
 
 MARK = 0x31474553_4B4F54  # "TOKSEG1"
 TRAILER = "END OF SEGMENT\n"
-SEGMENT_IDS = 4 << 20  #: token ids after which a segment ends
+SEGMENT_IDS = 1 << 20  #: token ids after which a segment ends
+SLICE_BYTES = 2 << 20  #: text that is encoded at a time
+FILE_SEGMENTS = 100    #: segments in a file at most, since a file is read as one row
 SAMPLE = 256           #: numbers between two samples of the unary part
 
 DOCUMENT = T.StructType([
@@ -73,23 +76,17 @@ class EliasFano:
         parts = np.frombuffer(data[32:], np.uint8)
         return cls(count, low_bits, parts[:low], parts[low:low + high], np.frombuffer(data[32 + low + high:], "<u4"))
 
-    def select(self, k: int) -> int:
-        """The number at place ``k``, from the nearest sample on."""
-        bit, rest = int(self.samples[k // SAMPLE]), k % SAMPLE
-        byte, seen = bit // 8, -bin(int(self.high[bit // 8]) & ((1 << bit % 8) - 1)).count("1")
-        while seen + (ones := int(self.high[byte]).bit_count()) <= rest:
-            byte, seen = byte + 1, seen + ones
-        place = 8 * byte + int(np.flatnonzero(np.unpackbits(self.high[byte:byte + 1], bitorder="little"))[rest - seen])
-        begin = k * self.low_bits
-        bits = int.from_bytes(self.low[begin // 8:(begin + self.low_bits + 7) // 8].tobytes(), "little") >> begin % 8
-        return (place - k) << self.low_bits | bits & ((1 << self.low_bits) - 1)
-
-    def values(self) -> np.ndarray:
-        """All numbers."""
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.count)
-        bits = np.unpackbits(self.low, count=self.count * self.low_bits, bitorder="little").reshape(self.count, self.low_bits)
-        low = (bits.astype(np.uint64) << np.arange(self.low_bits, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
-        return high.astype(np.uint64) << np.uint64(self.low_bits) | low
+    def select(self, k: int, n: int = 1) -> np.ndarray:
+        """The ``n`` numbers from place ``k`` on; only what lies between the samples around them is unpacked."""
+        sample, end = k // SAMPLE, (k + n - 1) // SAMPLE + 1
+        bit = int(self.samples[sample])
+        last = int(self.samples[end]) if end < len(self.samples) else 8 * len(self.high)
+        ones = np.flatnonzero(np.unpackbits(self.high[bit // 8:last // 8 + 1], bitorder="little")) + bit // 8 * 8
+        ones = ones[np.searchsorted(ones, bit) + k % SAMPLE:][:n]
+        begin, size = k * self.low_bits, n * self.low_bits
+        packed = np.unpackbits(self.low[begin // 8:(begin + size + 7) // 8], bitorder="little")[begin % 8:begin % 8 + size]
+        low = (packed.reshape(n, self.low_bits).astype(np.uint64) << np.arange(self.low_bits, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+        return (ones - k - np.arange(n)).astype(np.uint64) << np.uint64(self.low_bits) | low
 
 
 def pack_segment(doc_ids: pa.Array, ids: np.ndarray, first: np.ndarray, width: int) -> bytes:
@@ -115,12 +112,17 @@ def segments(content: memoryview) -> Iterator[tuple[np.ndarray, memoryview]]:
         at = end + len(TRAILER)
 
 
-def unpack_segment(header: np.ndarray, body: memoryview) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """What ``pack_segment`` got, with 32-bit ids."""
+def segment_documents(header: np.ndarray, body: memoryview) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The documents of a segment, ``SAMPLE`` at a time: doc_ids, 32-bit token ids, and each document's start with the end."""
     _, count, unnamed, _, smallest, width, starts, names = map(int, header)
-    known = (EliasFano.from_bytes(body[starts:starts + names]).values() + np.uint64(smallest % 2**64)).view(np.int64)
-    doc_ids = pa.concat_arrays([pa.nulls(unnamed, pa.int64()), pa.array(known, pa.int64())])
-    return doc_ids, np.frombuffer(body[starts + names:], f"<u{width}").astype("<u4"), EliasFano.from_bytes(body[:starts]).values().astype(np.int64)
+    edges, known = EliasFano.from_bytes(body[:starts]), EliasFano.from_bytes(body[starts:starts + names])
+    ids = np.frombuffer(body[starts + names:], f"<u{width}")
+    for k in range(0, count, SAMPLE):
+        n = min(SAMPLE, count - k)
+        nulls = min(max(unnamed - k, 0), n)
+        named = (known.select(k + nulls - unnamed, n - nulls) + np.uint64(smallest % 2**64)).view(np.int64) if nulls < n else np.zeros(0, np.int64)
+        first = edges.select(k, n + 1).astype(np.int64)
+        yield pa.concat_arrays([pa.nulls(nulls, pa.int64()), pa.array(named)]), ids[first[0]:first[-1]].astype("<u4"), first
 
 
 @lru_cache(maxsize=1)
@@ -161,7 +163,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
             first = np.r_[0, np.cumsum(np.concatenate(counts))]
             return pa.RecordBatch.from_arrays([pa.array([pack_segment(pa.concat_arrays(names), np.concatenate(ids), first, width)], pa.binary())], ["value"])
 
-        for rows in bounded_slices(batches):
+        for rows in bounded_slices(batches, limit=SLICE_BYTES):
             ids, first = encode(rows.column("text"))
             waiting.append((rows.column("doc_id"), np.insert(ids, first[1:], end_id), np.diff(first) + 1))
             size += len(ids) + len(rows)
@@ -174,7 +176,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str, end_
     order = [F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first()]
     ordered = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange(order[0]).sortWithinPartitions(*order)
     # the text writer passes bytes on as they are and ends each row with the trailer
-    ordered.mapInArrow(run, "value binary").select(F.col("value").cast("string")).write.option("lineSep", TRAILER).text(path)
+    ordered.mapInArrow(run, "value binary").select(F.col("value").cast("string")).write.option("lineSep", TRAILER).option("maxRecordsPerFile", FILE_SEGMENTS).text(path)
+
+
+def file_place(path: str) -> list[int]:
+    """Where a file belongs: by the number of the task that wrote it, then by its number among that task's files."""
+    return [int(n) for n in re.search(r"part-(\d+)-.*-c(\d+)[^/]*$", path).groups()]
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -191,10 +198,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(counts, pa.int64())], ["path", "ids"])
 
     # one number for each file, of which the driver holds a list anyway
-    counts = sorted(((len(r.path), r.path, r.ids) for r in files.mapInArrow(sizes, "path string, ids long").collect()))
+    counts = {r.path: r.ids for r in files.mapInArrow(sizes, "path string, ids long").collect()}
     starts, before = {}, 0
-    for _, name, count in counts:
-        starts[name], before = before, before + count
+    for name in sorted(counts, key=file_place):
+        starts[name], before = before, before + counts[name]
     shared = spark.sparkContext.broadcast(starts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,9 +209,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for name, content in zip(batch.column("path"), batch.column("content")):
                 start = shared.value[name.as_py()]
                 for header, body in segments(memoryview(content.as_buffer())):
-                    doc_ids, ids, first = unpack_segment(header, body)
-                    binary = pa.Array.from_buffers(pa.binary(), len(doc_ids), [None, pa.py_buffer((4 * first).astype(np.int32)), pa.py_buffer(ids)])
-                    yield pa.RecordBatch.from_arrays([doc_ids, pa.array(start + first[:-1]), binary], names=DOCUMENT.names)
-                    start += len(ids)
+                    for doc_ids, ids, first in segment_documents(header, body):
+                        binary = pa.Array.from_buffers(pa.binary(), len(doc_ids), [None, pa.py_buffer((4 * (first - first[0])).astype(np.int32)), pa.py_buffer(ids)])
+                        yield pa.RecordBatch.from_arrays([doc_ids, pa.array(start + first[:-1]), binary], names=DOCUMENT.names)
+                    start += int(header[3])
 
     return files.mapInArrow(run, DOCUMENT)

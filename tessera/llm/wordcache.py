@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 from .textbatch import NOT_SPACE, expand, split_words, text_bytes
 
-KEPT_WORDS = 1_000_000  #: words that a worker keeps from one slice of texts to the next
-ENCODED_AT_ONCE = 20_000
+KEPT_BYTES = 10 << 20   #: known words and their ids that a worker keeps from one slice of texts to the next
+ENCODED_AT_ONCE = 5_000
 
 #: The pattern of tokenizers that always end a token between a letter and punctuation, but for English contractions.
 LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -59,7 +59,7 @@ class WordEncoder:
         lower = self.lower is not None and not any(m in text_bytes(texts)[0].tobytes().lower() for m in self.lower)
         words = split_words(texts, NOT_SPACE, lower, self.apart)
         codes, distinct = words.encode()
-        if len(self.words) > KEPT_WORDS:
+        if self.words.nbytes + self.ids.nbytes + self.sizes.nbytes > KEPT_BYTES:
             self._forget()
         known = pc.index_in(distinct, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
         new = known < 0

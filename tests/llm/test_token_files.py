@@ -13,8 +13,9 @@ from tessera.llm.token_files import EliasFano, read_token_files, write_token_fil
 @pytest.mark.parametrize("values", [[0], [0, 0, 0], [0, 5, 5, 6, 2**40], [0, 1, 2**64 - 2], list(range(0, 9000, 7)), [0] * 700 + [10**6]])
 def test_elias_fano_round_trip(values):
     packed = EliasFano.from_bytes(memoryview(EliasFano.of(np.array(values, np.uint64)).to_bytes()))
-    assert packed.values().tolist() == values
-    assert [packed.select(k) for k in range(len(values))] == values
+    assert packed.select(0, len(values)).tolist() == values
+    assert [packed.select(k).tolist() for k in range(len(values))] == [[v] for v in values]
+    assert all(packed.select(k, n).tolist() == values[k:k + n] for k in range(0, len(values), 97) for n in (2, 300) if k + n <= len(values))
 
 
 def test_elias_fano_is_small():
@@ -36,15 +37,32 @@ def expected(rows):
     return out
 
 
-def test_files_give_all_documents_back(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(token_files, "SEGMENT_IDS", 500)
+def rows_with_odd_ones():
     rng = random.Random(2)
     rows = [(rng.randrange(-2**62, 2**62), " ".join(rng.choice(["The", "cat,", "sat!", "é"]) for _ in range(rng.randrange(60))), "x") for _ in range(300)]
     rows += [(5, None, None), (6, "", None), (7, "same", None), (7, "same", None), (7, "other", None), (None, "no id", None), (None, None, None), (8, "long " * 5000, None)]
+    return rows
+
+
+def test_files_give_all_documents_back(spark, tmp_path):
+    rows = rows_with_odd_ones()
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(5), str(tmp_path / "t"), read_tokenizer(), 2)
     assert sorted(read(spark, str(tmp_path / "t")), key=lambda r: r[1]) == expected(rows)
 
 
+def test_one_task_writes_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_SEGMENTS", 1)
+    rows = [(k, f"word{k} " * 150_000, None) for k in range(12)]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string, ids string").coalesce(1), str(tmp_path / "t"), read_tokenizer(), 2)
+    assert any("-c001" in f.name for f in (tmp_path / "t").glob("part-*"))
+    assert sorted(read(spark, str(tmp_path / "t")), key=lambda r: r[1]) == expected(rows)
+
+
+def test_files_are_read_in_the_order_of_their_numbers():
+    names = ["a/part-00002-x-c000.txt", "a/part-99999-x-c1000.txt", "a/part-100000-x-c000.txt", "a/part-00002-x-c1000.txt", "a/part-00002-x-c999.txt"]
+    assert sorted(names, key=token_files.file_place) == [names[0], names[4], names[3], names[1], names[2]]
+
+
 def test_empty_table(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "t"), read_tokenizer(), 2)
     assert read(spark, str(tmp_path / "t")) == []
