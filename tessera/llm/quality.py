@@ -71,7 +71,8 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Probability of good quality for each pattern of votes, by expectation-maximisation over how often each occurs.
 
     Heuristics are taken as independent within a class.  The start is the
-    majority of the votes, which also fixes which class is the good one.
+    share of votes for good quality, but at most 0.1 with any vote for low quality,
+    which also fixes which class is the good one.
     """
     good = (1 + (patterns == 1).sum(axis=1)) / (2 + (patterns > 0).sum(axis=1))
     low = (patterns == 2).any(axis=1)
@@ -95,7 +96,7 @@ def shape(word: bytes) -> bytes:
         kind = 97 if _LOWER[c] else 65 if _UPPER[c] else 48 if 48 <= c <= 57 else 117 if c > 127 else c
         if not out or out[-1] != kind:
             out.append(kind)
-    return bytes(out[:12])
+    return bytes(out)
 
 
 def shape_features(words: Words, codes: np.ndarray, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from .textbatch import ALPHANUMERIC, Words, bounded_slices, split_words
 
 SAMPLE_ROWS = 40_000     #: labelled documents, about, from which the model is learned
-MOST_TERMS = 5_000
 LEAST_TEXTS = 4          #: toxic texts that a term must occur in
 LEAST_CONTEXTS = 4       #: different words that it must follow there, so that copies of one text don't count
 LEAST_RATIO = 12.0       #: times that a term must be more frequent in toxic texts
@@ -170,8 +169,8 @@ def learn(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     counted = rows.where("half = 0").select("text", "toxic").mapInArrow(words_of, "word string, toxic long, texts long, contexts long")
     counted = counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"), F.bit_count(F.bit_or("contexts")).alias("contexts"))
     ratio = (F.col("toxic") / sizes[1]) / ((F.col("texts") - F.col("toxic") + 0.5) / sizes[0])
-    found = counted.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("contexts") >= LEAST_CONTEXTS) & (ratio >= LEAST_RATIO)).orderBy(F.desc("toxic"), "word").limit(MOST_TERMS)
-    terms = [r.word for r in found.collect()]
+    found = counted.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("contexts") >= LEAST_CONTEXTS) & (ratio >= LEAST_RATIO)).orderBy(F.desc("toxic"), "word")
+    terms = [r.word for r in found.collect()]  # few, as each is in several of the sampled rows
 
     blank = Model(terms, np.zeros(4 * len(terms)), np.zeros(2), 0.0)
     shared = documents.sparkSession.sparkContext.broadcast(blank)
