@@ -14,17 +14,16 @@ def _articles(spark, rows):
     return spark.createDataFrame(rows, "line_no long, title string, text string")
 
 
-GOLDEN = [(1, "a", "Our parser moved from Groovy to Erlang last spring"),
-          (2, "b", "Both Java and Scala services share this queue"),
-          (3, "c", "A Scala macro writes the boilerplate"),
-          (4, "d", "Porting Haskell examples to Java took a week"),
-          (5, "e", "Most of the billing code is Java")]
+def _mentioning(counts):
+    """One article for each mention of a term, which it repeats, and some with none: near misses and an empty text."""
+    texts = [f"{term} is not {term}ish {term}" for term, n in counts.items() for _ in range(n)]
+    return [(i, "t", text) for i, text in enumerate([*texts, "", "Perl, Ruby. (Go) perl5 xGo"])]
 
 
-def test_rank_terms_golden(spark):
-    got = terms.rank_terms(_articles(spark, GOLDEN), ["Scala", "Java", "Groovy", "Haskell", "Erlang"]).collect()
-    assert [(r.term, r.n, r.rank) for r in got] == [
-        ("Java", 3, 1), ("Scala", 2, 2), ("Erlang", 1, 3), ("Groovy", 1, 4), ("Haskell", 1, 5)]
+def test_terms_are_ranked_by_articles_then_by_name(spark):
+    counts = {"Ruby": 2, "Go": 4, "Lua": 0, "Perl": 2, "Ada": 1}
+    got = terms.rank_terms(_articles(spark, _mentioning(counts)), list(counts)).collect()
+    assert [(r.term, r.n, r.rank) for r in got] == [("Go", 4, 1), ("Perl", 2, 2), ("Ruby", 2, 3), ("Ada", 1, 4), ("Lua", 0, 5)]
 
 
 def test_term_doc_count_whole_tokens(spark):
@@ -34,12 +33,13 @@ def test_term_doc_count_whole_tokens(spark):
 
 
 def test_index_and_rankings_agree(spark):
-    arts = _articles(spark, GOLDEN[:3])
-    idx = terms.inverted_index(arts, ["Scala", "Java"]).collect()
-    assert sorted((r.term, list(r.docs)) for r in idx) == [("Java", [2]), ("Scala", [2, 3])]
-    a = terms.rank_terms_from_index(terms.inverted_index(arts, ["Scala", "Java"])).collect()
-    b = terms.rank_terms_present(arts, ["Scala", "Java"]).collect()
-    assert [tuple(r) for r in a] == [tuple(r) for r in b] == [("Scala", 2, 1), ("Java", 1, 2)]
+    counts = {"Ruby": 1, "Perl": 3, "Lua": 0}
+    arts = _articles(spark, _mentioning(counts))
+    idx = terms.inverted_index(arts, list(counts)).collect()
+    assert sorted((r.term, list(r.docs)) for r in idx) == [("Perl", [1, 2, 3]), ("Ruby", [0])]
+    a = terms.rank_terms_from_index(terms.inverted_index(arts, list(counts))).collect()
+    b = terms.rank_terms_present(arts, list(counts)).collect()
+    assert [tuple(r) for r in a] == [tuple(r) for r in b] == [("Perl", 3, 1), ("Ruby", 1, 2)]
 
 
 def test_parse_fails_on_bad_line_unless_dropping(spark):
@@ -53,8 +53,8 @@ def test_parse_fails_on_bad_line_unless_dropping(spark):
 
 
 @pytest.mark.parametrize("text,balanced", [
-    ("", True), (".", True), ("()", True), ("f(a, g(b)) + (c)", True),
-    ("(", False), (")", False), (")(", False), ("((", False), (":-)", False), ("())(", False)])
+    ("", True), ("no brackets [at] {all}", True), ("()()", True), ("f(a, g(b)) + (c)", True),
+    ("(", False), (")", False), (")x(", False), ("a) b) list", False), ("(one) )two( (three)", False)])
 def test_bracket_balance_examples(spark, text, balanced):
     assert terms.bracket_balance(_articles(spark, [(1, "t", text)])).first().balanced is balanced
 
@@ -82,8 +82,8 @@ def test_char_frequencies_counts_code_points(spark):
     assert sorted(got, key=lambda r: r[2]) == [("\U0001F4A9", 1, 1), ("b", 2, 2), ("a", 3, 3)]
 
 
-def test_huffman_lengths_golden():
-    assert coding.huffman_code_lengths({"e": 1, "t": 2, "x": 4}) == {"e": 2, "t": 2, "x": 1}
+def test_rare_symbols_get_long_codes():
+    assert coding.huffman_code_lengths({"q": 3, "w": 9, "m": 40, "k": 3}) == {"q": 3, "k": 3, "w": 2, "m": 1}
     assert coding.huffman_code_lengths({"z": 9}) == {"z": 1}
 
 
@@ -158,7 +158,7 @@ def test_coded_size_total_on_table(spark):
 
 
 def test_codes_are_read_from_the_root_down():
-    assert coding.huffman_codes({"e": 1, "t": 2, "x": 4}) == {"e": "00", "t": "01", "x": "1"}
+    assert coding.huffman_codes({"q": 3, "w": 9, "m": 40}) == {"q": "00", "w": "01", "m": "1"}
     assert coding.huffman_codes({"b": 1, "a": 1}) == {"a": "0", "b": "1"}
     assert coding.huffman_codes({"z": 9}) == {"z": "0"}
     assert coding.huffman_codes({}) == {}
