@@ -1,12 +1,10 @@
-"""Post feeds as JSON: array documents, one or several per feed, or JSON Lines.
-
-A feed document is a JSON array of objects with ``text`` and the share count
-under ``retweets`` or ``retweet_count``.  The feed's user name is not inside
-the objects; it comes from the folder layout (``user=<name>/``) or the file
-name (``<name>.json``).  Documents are read whole, one per row, and exploded
-with their array positions, which keep each feed's input order.  A long feed comes
-as several documents in folders ``document=<number>/`` below its own, which are
-read in parallel; positions go on from one to the next.
+"""Posts as JSON: arrays of any length, one or several for each feed, or JSON Lines.
+
+A post is an object with ``text`` and the share count under ``retweets`` or
+``retweet_count``.  In a feed's own document the user name is not inside the
+objects; it comes from the folder layout (``user=<name>/``) or the file name
+(``<name>.json``).  A feed may come as several documents in folders
+``document=<number>/`` below its own; positions go on from one to the next.
 """
 
 from __future__ import annotations
@@ -14,9 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-POST_ARRAY = "array<struct<text:string, retweets:double, retweet_count:double>>"
+from ..report import JobResult
+from .json_array import read_json_arrays
+
+POST = "user string, text string, retweets double, retweet_count double"
 JSON_LINES_SCHEMA = "user string, text string, retweets int"
 
+_COUNT = "cast(coalesce(post.retweets, post.retweet_count) as int) as retweets"
+
+
+def _parsed(path: str, spark: SparkSession) -> DataFrame:
+    return read_json_arrays(spark, path).withColumn("post", F.from_json("element", POST, {"mode": "FAILFAST"}))
+
 
 def read_json_posts(spark: SparkSession, path: str) -> DataFrame:
     """``(user, pos, text, retweets)``: one row per array element, count truncated.
@@ -24,19 +31,31 @@ def read_json_posts(spark: SparkSession, path: str) -> DataFrame:
     ``retweets`` is null when an element has neither count field.  A document
     that isn't a whole JSON array is an error.
     """
-    docs = spark.read.text(path, wholetext=True).select("*", F.col("_metadata.file_name").alias("_file"))
-    user = F.col("user") if "user" in docs.columns else F.regexp_extract("_file", r"^(.*?)(\.json)?$", 1)
-    numbered = [F.col("document").cast("long").alias("document")] if "document" in docs.columns else []
-    docs, before = docs.select(user.alias("user"), "value", *numbered), F.lit(0)
-    if numbered:
-        earlier = Window.partitionBy("of_user").orderBy("of_document").rowsBetween(Window.unboundedPreceding, -1)
-        sizes = docs.select(F.col("user").alias("of_user"), F.col("document").alias("of_document"), F.json_array_length("value").alias("size"))
-        starts = sizes.select("of_user", "of_document", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-        docs = docs.join(F.broadcast(starts), F.col("user").eqNullSafe(F.col("of_user")) & F.col("document").eqNullSafe(F.col("of_document")))
-        before = F.col("before")
-    elems = docs.select("user", before.alias("before"), F.posexplode(F.from_json("value", POST_ARRAY, {"mode": "FAILFAST"})).alias("pos", "e"))
-    return elems.select("user", (F.col("before") + F.col("pos")).cast("int").alias("pos"), F.col("e.text").alias("text"),
-                        F.coalesce("e.retweets", "e.retweet_count").cast("int").alias("retweets"))
+    posts = _parsed(path, spark)
+    user = F.col("user") if "user" in posts.columns else F.regexp_extract("file", r"([^/]*?)(\.json)?$", 1)
+    posts = posts.withColumn("user", user.cast("string"))
+    if "document" in posts.columns:
+        earlier = Window.partitionBy("user").orderBy("document").rowsBetween(Window.unboundedPreceding, -1)
+        posts = posts.withColumn("document", F.col("document").cast("long"))
+        sizes = posts.groupBy("user", "document").agg(F.count("*").alias("size"))
+        before = sizes.select("user", "document", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+        posts = posts.join(before, ["user", "document"]).withColumn("pos", F.col("pos") + F.col("before"))
+    return posts.select("user", F.col("pos").cast("int").alias("pos"), F.col("post.text").alias("text"), F.expr(_COUNT))
+
+
+def read_json_posts_job(spark: SparkSession, path: str) -> JobResult:
+    """``read_json_posts``, with a report of how many elements each feed has without a count."""
+    posts = read_json_posts(spark, path)
+    uncounted = posts.where("retweets is null").groupBy("user").count()
+    return JobResult(posts, {"posts_without_count": dict(sorted(map(tuple, uncounted.collect())))}).log("read_json_posts")
+
+
+def read_post_archive(spark: SparkSession, path: str) -> DataFrame:
+    """``(pos, user, text, retweets)`` of one JSON array that holds the posts of all feeds.
+
+    The users are inside the objects.  Otherwise as ``read_json_posts``.
+    """
+    return _parsed(path, spark).select("pos", "post.user", "post.text", F.expr(_COUNT))
 
 
 def write_json_posts(posts: DataFrame, path: str) -> None:

@@ -4,7 +4,7 @@ import pytest
 
 from tessera.operators import posts as ops
 from tessera.plans import posts as jobs
-from tessera.sources.posts_json import read_json_lines_posts, read_json_posts, write_json_posts
+from tessera.sources.posts_json import read_json_lines_posts, read_json_posts, read_json_posts_job, read_post_archive, write_json_posts
 
 from .helpers import assert_same_rows, duck_rows, tables_dir
 
@@ -41,12 +41,12 @@ def test_keywords_are_case_sensitive_substrings(spark):
     assert got == [1, 3]
 
 
-def test_length_budget_examples(spark):
-    texts = ["x" * 88, "x" * 125, "x" * 128, "x" * 140, "x" * 141, "x" * 145, "\U0001F4A9"]
+def test_length_budget_at_its_edges(spark):
+    texts = ["", "é" * 124, "x" * 125, "x" * 126, "\n" * 139, "x" * 140, "x" * 141, "x" * 900, "\U0001F680" * 141]
     got = {r.post_id: (r.remaining, r.colour) for r in ops.length_budget(
         _posts(spark, [(i, "u", t, 1.0, None) for i, t in enumerate(texts)])).collect()}
-    assert [got[i] for i in range(7)] == [(52, "green"), (15, "green"), (12, "orange"), (0, "orange"),
-                                          (-1, "red"), (-5, "red"), (139, "green")]
+    colour = lambda n: "red" if n < 0 else "orange" if n < 15 else "green"
+    assert [got[i] for i in range(len(texts))] == [(140 - len(t), colour(140 - len(t))) for t in texts]
 
 
 def test_rank_is_distributed_and_dense(spark):
@@ -67,6 +67,20 @@ def test_json_feed_reader(spark, tmp_path):
     assert got == [("feedA", 0, "héllo \U0001F600", 51), ("feedA", 1, "b", 3), ("feedA", 2, "c", None)]
 
 
+def test_posts_without_a_count_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "north.json").write_text('[{"text": "a"}, {"text": "b", "retweets": 0.0}, {"text": "c", "retweets": null}]')
+    (tmp_path / "south.json").write_text('[{"text": "a", "retweet_count": 2.0}]')
+    with caplog.at_level("INFO", "tessera"):
+        assert read_json_posts_job(spark, str(tmp_path)).result.count() == 4
+    assert "'posts_without_count': {'north': 2}" in caplog.text
+
+
+def test_archive_of_all_feeds(spark, tmp_path):
+    (tmp_path / "all.json").write_text(json.dumps([{"user": "b", "text": "x, [y]", "retweets": -3.9}, {"text": "\n", "retweet_count": 3.0, "user": "a"}, {"user": "b"}]))
+    got = sorted(tuple(r) for r in read_post_archive(spark, str(tmp_path)).collect())
+    assert got == [(0, "b", "x, [y]", -3), (1, "a", "\n", 3), (2, "b", None, None)]
+
+
 def test_positions_go_on_in_a_feeds_next_document(spark, tmp_path):
     for user, number, texts in [("a", 2, "cd"), ("a", 10, "e"), ("a", 0, "ab"), ("b", 2, "xy")]:
         folder = tmp_path / f"user={user}" / f"document={number}"
@@ -79,7 +93,7 @@ def test_positions_go_on_in_a_feeds_next_document(spark, tmp_path):
 def test_malformed_feed_is_an_error(spark, tmp_path):
     # made-up feed that is cut off in the middle of a post
     (tmp_path / "feed.json").write_text('[{"text": "whole", "retweets": 1}, {"text": "cut')
-    with pytest.raises(Exception, match="(?i)malformed"):
+    with pytest.raises(Exception, match="(?i)complete JSON array"):
         read_json_posts(spark, str(tmp_path)).collect()
 
 

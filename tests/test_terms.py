@@ -77,9 +77,9 @@ def test_bracket_balance_matches_brute_force(spark, texts):
 
 
 def test_char_frequencies_counts_code_points(spark):
-    arts = _articles(spark, [(1, "t", "abab"), (2, "t", "a\U0001F4A9")])
+    arts = _articles(spark, [(1, "t", "abab"), (2, "t", "a\U0001F680")])
     got = [(r.symbol, r.n, r.rank) for r in terms.char_frequencies(arts).collect()]
-    assert sorted(got, key=lambda r: r[2]) == [("\U0001F4A9", 1, 1), ("b", 2, 2), ("a", 3, 3)]
+    assert sorted(got, key=lambda r: r[2]) == [("\U0001F680", 1, 1), ("b", 2, 2), ("a", 3, 3)]
 
 
 def test_rare_symbols_get_long_codes():
@@ -104,7 +104,7 @@ def test_huffman_total_is_optimal_cost(weights):
 
 
 def test_coded_size_matches_python(spark):
-    texts = ["abracadabra", "", "a\U0001F4A9 b"]
+    texts = ["abracadabra", "", "a\U0001F680 b"]
     arts = _articles(spark, [(i, "t", t) for i, t in enumerate(texts)])
     lengths = coding.code_length_table(terms.char_counts(arts))
     expect = coding.huffman_code_lengths(Counter("".join(texts)))
