@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..keyed_table import KeyedTable
 from ..operators import posts as ops
 from ..report import JobResult
 from ..sources.posts_json import read_json_lines_posts, write_json_posts
@@ -35,6 +36,26 @@ def union_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.merge_feeds(ops.with_count(_posts(spark, tables_dir)))
 
 
+def update_post_set_job(posts: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Merge feeds one by one, in code-point order of ``user``, into the post set stored under ``path``.
+
+    ``posts`` has ``post_id``, ``user``, ``text`` and ``retweets``.  Returns what each
+    feed changed, ``(user, added, replaced, size)``, and the stored set.
+    """
+    spark = posts.sparkSession
+    stored = KeyedTable(spark, path, "text string, post_id long, user string, retweets int", "text")
+    size, report = stored.rows().count(), []
+    for feed, in posts.select("user").distinct().orderBy("user").collect():
+        added, replaced = stored.upsert(ops.distinct_by_key(posts.filter(F.col("user") == feed)))
+        size += added
+        report.append((feed, added, replaced, size))
+    return spark.createDataFrame(report, "user string, added long, replaced long, size long"), stored.rows()
+
+
+def update_post_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return update_post_set_job(ops.with_count(_posts(spark, tables_dir)), scratch_path(spark, "post-set"))[0]
+
+
 def remove_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = ops.with_count(_posts(spark, tables_dir))
     return ops.remove_by_key(ops.distinct_by_key(posts), posts.filter(F.col("user") == "techwire"))
@@ -97,6 +118,10 @@ def _merged(src: str) -> str:
 DISTINCT_BY_KEY_SQL = f"""SELECT text, w.p AS post_id, w.u AS "user", w.r AS retweets FROM (
   SELECT text, arg_min({{'p': post_id, 'u': "user", 'r': retweets}}, post_id) AS w FROM {_COUNTED} GROUP BY text)"""
 UNION_BY_KEY_SQL = "SELECT * FROM " + _merged(_COUNTED)
+UPDATE_POST_SET_SQL = """WITH new AS (SELECT text, min("user") AS "user" FROM posts GROUP BY text),
+feeds AS (SELECT "user", count(DISTINCT text) AS texts FROM posts GROUP BY "user"),
+added AS (SELECT f."user", f.texts, (SELECT count(*) FROM new n WHERE n."user" = f."user") AS added FROM feeds f)
+SELECT "user", added, texts - added AS replaced, CAST(sum(added) OVER (ORDER BY "user") AS BIGINT) AS size FROM added"""
 REMOVE_BY_KEY_SQL = f"""SELECT * FROM ({DISTINCT_BY_KEY_SQL}) d
 WHERE d.text NOT IN (SELECT text FROM posts WHERE "user" = 'techwire')"""
 CONTAINS_KEY_SQL = """SELECT p.post_id, p.text IN (SELECT text FROM posts WHERE "user" <> 'gadgetlab') AS contained

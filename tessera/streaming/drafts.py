@@ -3,10 +3,10 @@
 Edits ``(key, seq, text, edited_at)`` arrive as files.  The stream keeps one
 state row per key, the maximum ``(seq, text)`` struct, so an edit that arrives
 after a higher ``seq`` of its key, or a repeated row, changes nothing.  Each
-micro-batch emits the keys it touched (update mode) through ``foreachBatch``
-into ``<output>/batch=<id>``; a replayed batch overwrites its own folder, so
-the sink is idempotent.  The state store keeps one row per key for as long as
-the query runs: drafts never expire.
+micro-batch emits the keys it touched (update mode), which replace their rows in a
+keyed table.  A repeated batch stores the same rows again, and reading the table
+takes as long as there are drafts, however many edits they had.  The state store
+keeps one row per key for as long as the query runs: drafts never expire here.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.budget import LIMIT, budget_colour, remaining_chars
+from ..keyed_table import KeyedTable
 
+STATUS_SCHEMA = "key long, seq long, text string"
 EDITS_SCHEMA = "key long, seq long, text string, edited_at timestamp"
 
 
@@ -35,7 +37,7 @@ def latest_length_status(edits: DataFrame, limit: int = LIMIT) -> DataFrame:
 
 
 def run_latest_length_status(spark: SparkSession, source: str, checkpoint: str, output: str,
-                             limit: int = LIMIT, files_per_batch: int | None = None) -> None:
+                             files_per_batch: int | None = None) -> None:
     """Stream every edit file under ``source`` available now into ``output``.
 
     Progress and per-key state live under ``checkpoint``; running again with the
@@ -44,10 +46,11 @@ def run_latest_length_status(spark: SparkSession, source: str, checkpoint: str,
     reader = spark.readStream.schema(EDITS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    latest = _latest(reader.parquet(source))
+    latest = _latest(reader.parquet(source)).select("key", "cur.seq", "cur.text")
+    table = KeyedTable(spark, output, STATUS_SCHEMA, "key")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        _status(batch, limit).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        table.upsert(batch, order="seq")
 
     query = (latest.writeStream.outputMode("update").foreachBatch(emit)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -55,7 +58,5 @@ def run_latest_length_status(spark: SparkSession, source: str, checkpoint: str,
 
 
 def read_length_status(spark: SparkSession, output: str, limit: int = LIMIT) -> DataFrame:
-    """The current status per key from the emitted updates: the highest ``seq`` wins."""
-    updates = spark.read.parquet(output)
-    latest = updates.groupBy("key").agg(F.max(F.struct("seq", "text")).alias("cur"))
-    return _status(latest, limit)
+    """The current status of every key, as stored by ``run_latest_length_status``."""
+    return _status(KeyedTable(spark, output, STATUS_SCHEMA, "key").rows().select("key", F.struct("seq", "text").alias("cur")), limit)

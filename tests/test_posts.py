@@ -110,7 +110,7 @@ def test_json_lines_round_trip(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["distinct_by_key", "union_by_key", "remove_by_key", "contains_key",
                                   "filter_keywords", "filter_rows", "top_post", "rank_posts", "trending",
-                                  "length_budget"])
+                                  "length_budget", "update_post_set"])
 def test_against_duckdb(spark, name):
     folder = tables_dir("sf0.01")
     got = getattr(jobs, name)(spark, folder).collect()
@@ -130,3 +130,11 @@ def test_trending_report_job_on_table(spark):
     feeds = ops.with_count(p).select("user", F.col("post_id").alias("pos"), "text", "retweets")
     got = jobs.trending_report_job(feeds).result.collect()
     assert_same_rows(got, duck_rows(jobs.TRENDING_REPORT_SQL, folder))
+
+
+def test_stored_set_holds_the_merged_feeds(spark, tmp_path):
+    folder = tables_dir("odd")
+    posts = ops.with_count(spark.read.parquet(f"{folder}/posts.parquet"))
+    for _ in range(2):
+        _, stored = jobs.update_post_set_job(posts, str(tmp_path / "set"))
+        assert_same_rows(stored.select("text", "user", "post_id", "retweets").collect(), duck_rows(jobs.UNION_BY_KEY_SQL, folder))
