@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ranking import rank_rows
+
 BLOCK = 1 << 14
 
 
@@ -45,6 +47,21 @@ def smallest_k(series: DataFrame, k: int = 3) -> DataFrame:
             .filter(F.col("rank") <= k).select("series_id", F.col("rank").cast("int"), "pos", "value"))
 
 
+def medians(series: DataFrame) -> DataFrame:
+    """``(series_id, n, median)`` of the values that aren't null; NaN is larger than any number.
+
+    All values are sorted by series and size in one distributed sort, which cuts a
+    long series across tasks; then the middle ones are looked up by their place.
+    """
+    ranked = rank_rows(series.filter(F.col("value").isNotNull()).select("series_id", "value", "pos"),
+                       [F.col("series_id"), F.col("value"), F.col("pos")], rank_type="long")
+    sizes = ranked.groupBy("series_id").agg(F.count("*").alias("n"), F.min("rank").alias("first"))
+    middle = sizes.select("series_id", F.explode(F.array_distinct(F.array(F.expr("first + (n - 1) div 2"), F.expr("first + n div 2")))).alias("rank"))
+    found = middle.join(ranked.select("rank", "value"), "rank").groupBy("series_id").agg(F.avg("value").alias("median"))
+    return series.select("series_id").distinct().join(sizes, "series_id", "left").join(found, "series_id", "left").select(
+        "series_id", F.coalesce("n", F.lit(0)).alias("n"), "median")
+
+
 def smallest_k_merged(tables: list[DataFrame], k: int, order: list[str], group: str | None = None) -> DataFrame:
     """The k smallest rows of several tables merged, duplicates kept, overall or per group."""
     merged = tables[0]

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geometry import sql_double
+from ..storage import stored
 
 GRID = 8
 LEVELS = 3
+LEAST_SIDE = 0.00001    #: cells of this side are never split
+LEVELS_AT_ONCE = 6
 
 
 def bounding_box(bodies: DataFrame) -> DataFrame:
@@ -75,3 +78,43 @@ def mass_pyramid(bodies: DataFrame, levels: int = LEVELS) -> DataFrame:
             F.when(F.col("mass") != 0, F.col("my") / F.col("mass")).otherwise(mid_y).alias("mass_y"))
         out = level_rows if out is None else out.unionByName(level_rows)
     return out
+
+
+def adaptive_quadtree(bodies: DataFrame, most: int = 1, least_side: float = LEAST_SIDE) -> DataFrame:
+    """``(level, cx, cy, split, n, mass, mass_x, mass_y)`` of all cells of a quadtree that is fine where bodies are dense.
+
+    A cell with more than ``most`` bodies is split into four unless its side is
+    ``least_side`` or less.  Several levels are counted at a time, and only bodies
+    in cells that are still too full go on to the next ones.  A cell of zero mass
+    reports its middle.
+    """
+    schema = "level int, cx long, cy long, split boolean, n long, mass double, mass_x double, mass_y double"
+    out, box = bodies.sparkSession.createDataFrame([], schema), bounding_box(bodies).first()
+    if box is None:
+        return out
+    min_x, min_y, size = box["min_x"], box["min_y"], box["size"]
+    deepest = 0
+    while size / 2**deepest > least_side:
+        deepest += 1
+    totals = [F.sum(c).alias(c) for c in ("n", "mass", "mx", "my")]
+    waiting = bodies.groupBy("x", "y").agg(F.count("*").alias("n"), F.sum("mass").alias("mass"))   # one row for each place
+    first = 0
+    while True:
+        last = min(first + LEVELS_AT_ONCE - 1, deepest)
+        cell = lambda at, low: F.least(F.floor((F.col(at) - F.lit(low)) / F.lit(size or 1.0) * F.lit(float(2**last))), F.lit(2**last - 1)).cast("long")
+        waiting = waiting.withColumns({"cx": cell("x", min_x), "cy": cell("y", min_y)})
+        finest = waiting.groupBy("cx", "cy").agg(F.sum("n").alias("n"), F.sum("mass").alias("mass"), F.sum(F.col("mass") * F.col("x")).alias("mx"), F.sum(F.col("mass") * F.col("y")).alias("my"))
+        every = finest.withColumn("level", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        up = lambda c: F.expr(f"shiftright({c}, {last} - level)").alias(c)
+        cells = stored(every.select("level", up("cx"), up("cy"), "n", "mass", "mx", "my").groupBy("level", "cx", "cy").agg(*totals))
+        full = cells.filter((F.col("n") > most) & (F.col("level") < deepest)).select((F.col("level") + 1).alias("level"), F.col("cx").alias("px"), F.col("cy").alias("py"))
+        inside = (F.shiftright(cells.cx, 1) == full.px) & (F.shiftright(cells.cy, 1) == full.py) & (cells.level == full.level)
+        found = cells.filter(F.col("level") == first).unionByName(cells.join(full, inside, "left_semi"))
+        side = F.lit(size) / F.pow(F.lit(2.0), "level")
+        centre = lambda c, m, low: F.when(F.col("mass") != 0, F.col(m) / F.col("mass")).otherwise(F.lit(low) + (F.col(c) + 0.5) * side)
+        out = out.unionByName(found.select("level", "cx", "cy", ((F.col("n") > most) & (F.col("level") < deepest)).alias("split"), "n", "mass",
+                                           centre("cx", "mx", min_x).alias("mass_x"), centre("cy", "my", min_y).alias("mass_y")))
+        crowded = full.filter(F.col("level") == last + 1).select(F.col("px").alias("cx"), F.col("py").alias("cy"))
+        if last == deepest or crowded.isEmpty():
+            return out
+        waiting, first = stored(waiting.join(crowded, ["cx", "cy"], "left_semi")), last + 1

@@ -8,12 +8,14 @@ most once per article and all rankings share one partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import code_points, is_balanced, space_tokens
+from ..functions.text import bracket_fold, code_points, is_balanced, space_tokens
 from .ranking import rank_rows
 
+DEPTH_BLOCK = 1 << 14   #: line numbers whose bracket depths are added up in one piece
+
 # The 15 language names ranked by the term-ranking job, in their listed order.
 LANGUAGES = ("JavaScript", "Java", "PHP", "Python", "C#", "C++", "Ruby", "CSS",
              "Objective-C", "Perl", "Scala", "Haskell", "MATLAB", "Clojure", "Groovy")
@@ -121,6 +123,29 @@ def bracket_balance(articles: DataFrame) -> DataFrame:
     return articles.select("line_no", is_balanced("text").alias("balanced"))
 
 
+def running_bracket_depth(articles: DataFrame, block: int = DEPTH_BLOCK) -> DataFrame:
+    """``(line_no, start_depth, end_depth, lowest)``: follow the round brackets through all texts in order of ``line_no``.
+
+    An article is reduced to the depth that it adds and the lowest one on its way.
+    These pairs are added up within blocks of line numbers, and then the blocks,
+    so that only one row for each block comes together.
+    """
+    fold = bracket_fold("text")
+    pairs = articles.select("line_no", fold.alias("f"), F.expr(f"line_no div {int(block)}").alias("block")).select(
+        "line_no", "block", F.col("f.depth").cast("long").alias("adds"), F.col("f.low").cast("long").alias("low"))
+    within = Window.partitionBy("block").orderBy("line_no")
+    start = F.coalesce(F.sum("adds").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    run = pairs.withColumn("start", start).withColumn("lowest", F.min(F.col("start") + F.col("low")).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = run.groupBy("block").agg(F.sum("adds").alias("adds"), F.min("lowest").alias("lowest"))
+    blocks = blocks.withColumn("depth", F.coalesce(F.sum("adds").over(before), F.lit(0)))
+    blocks = blocks.select("block", "depth", F.coalesce(F.min(F.col("depth") + F.col("lowest")).over(before), F.lit(0)).alias("low_before"))
+    start = F.col("depth") + F.col("start")
+    return run.join(blocks, "block").select("line_no", start.alias("start_depth"), (start + F.col("adds")).alias("end_depth"),
+                                            F.least("low_before", F.col("depth") + F.col("lowest"), F.lit(0)).alias("lowest"))
+
+
 def char_counts(articles: DataFrame) -> DataFrame:
     """``(symbol, n)``: occurrences of every code point across the article texts."""
     return (articles.select(F.explode(code_points("text")).alias("symbol"))

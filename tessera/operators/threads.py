@@ -83,3 +83,24 @@ def category_vectors(scored: DataFrame, categories=LANGUAGES, spread: int = 5000
 def untagged_count(scored: DataFrame, categories=LANGUAGES) -> int:
     """Scored questions whose tag is null or not a listed category."""
     return scored.filter(F.coalesce(category_index(F.col("tags"), categories), F.lit(-1)) < 0).count()
+
+
+def accepted_answers(postings: DataFrame, categories=LANGUAGES) -> DataFrame:
+    """``(language, questions, answered, accepted, best, percent)`` for every category, zeros included.
+
+    An accepted answer counts if it is among the question's answers; it is ``best``
+    if no other of them has a higher score.
+    """
+    asked = postings.filter((F.col("posting_type") == 1) & F.col("tags").isin(list(categories)))
+    asked = asked.groupBy(F.col("id").alias("question_id")).agg(F.max("tags").alias("language"), F.max("accepted_answer").alias("accepted_answer"))
+    given = answers(postings)
+    highest = given.groupBy(F.col("parent_id").alias("question_id")).agg(F.max("score").alias("highest"))
+    chosen = given.select(F.col("parent_id").alias("question_id"), F.col("id").alias("accepted_answer"), F.col("score").alias("chosen"))
+    joined = asked.join(highest, "question_id", "left").join(chosen, ["question_id", "accepted_answer"], "left")
+    counts = joined.groupBy("language").agg(
+        F.count("*").alias("questions"), F.count("highest").alias("answered"), F.count("chosen").alias("accepted"),
+        F.count_if(F.col("chosen") >= F.col("highest")).alias("best"))
+    listed = postings.sparkSession.createDataFrame([(c,) for c in categories], "language string")
+    zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("questions", "answered", "accepted", "best")]
+    every = listed.join(F.broadcast(counts), "language", "left").select("language", *zero)    # a row for each category
+    return every.withColumn("percent", F.when(F.col("accepted") > 0, 100.0 * F.col("best") / F.col("accepted")))

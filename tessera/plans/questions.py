@@ -108,6 +108,10 @@ def best_answer_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.best_answer_score(_postings(spark, tables_dir))
 
 
+def accepted_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return threads.accepted_answers(_postings(spark, tables_dir))
+
+
 def category_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = threads.best_answer_score(_postings(spark, tables_dir))
     vectors = threads.category_vectors(scored, LANGUAGES, SPREAD)
@@ -188,3 +192,12 @@ med AS (SELECT cluster, median(y) AS m FROM assigned GROUP BY cluster)
 SELECT top.cluster, langs.tag AS label, 100.0 * top.n / top.size AS percent, CAST(top.size AS BIGINT) AS size,
        CAST(trunc(med.m) AS INTEGER) AS median
 FROM top JOIN med USING (cluster) JOIN langs ON langs.idx = top.cat"""
+
+ACCEPTED_ANSWERS_SQL = f"""WITH languages(language) AS (VALUES {", ".join(f"('{t}')" for t in LANGUAGES)}),
+p AS (SELECT DISTINCT * FROM postings),
+q AS (SELECT q.id, q.tags AS language, max(a.score) AS highest, max(CASE WHEN a.id = q.accepted_answer THEN a.score END) AS chosen
+      FROM p q LEFT JOIN p a ON a.posting_type = 2 AND a.parent_id = q.id WHERE q.posting_type = 1 GROUP BY q.id, q.tags)
+SELECT l.language, count(q.id) AS questions, count(highest) AS answered, count(chosen) AS accepted,
+       count(*) FILTER (WHERE chosen >= highest) AS best,
+       CASE WHEN count(chosen) > 0 THEN 100.0 * count(*) FILTER (WHERE chosen >= highest) / count(chosen) END AS percent
+FROM languages l LEFT JOIN q USING (language) GROUP BY l.language"""

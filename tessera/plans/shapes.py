@@ -24,6 +24,14 @@ def grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.grid_cells(read_table(spark, tables_dir, "bodies"))
 
 
+def adaptive_quadtree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spatial.adaptive_quadtree(read_table(spark, tables_dir, "bodies"))
+
+
+def series_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.medians(read_table(spark, tables_dir, "series"))
+
+
 def mass_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.mass_pyramid(read_table(spark, tables_dir, "bodies"))
 
@@ -55,3 +63,16 @@ SELECT CAST(level AS INTEGER) AS level, CAST(cx // (1 << (3 - level)) AS INTEGER
        CAST(cy // (1 << (3 - level)) AS INTEGER) AS cy, count(*) AS n, sum(mass) AS mass,
        sum(mass * x) / sum(mass) AS mass_x, sum(mass * y) / sum(mass) AS mass_y
 FROM cells, levels GROUP BY level, cx // (1 << (3 - level)), cy // (1 << (3 - level))"""
+SERIES_MEDIANS_SQL = "SELECT series_id, count(value) AS n, median(value) AS median FROM series GROUP BY series_id"
+ADAPTIVE_QUADTREE_SQL = f"""WITH RECURSIVE {_BOX},
+tree AS (
+  SELECT 0 AS level, CAST(0 AS BIGINT) AS cx, CAST(0 AS BIGINT) AS cy, id, mass, x, y,
+         count(*) OVER () > 1 AND size > 0.00001 AS split FROM bodies, box
+  UNION ALL
+  SELECT level, cx, cy, id, mass, x, y, count(*) OVER (PARTITION BY cx, cy) > 1 AND size / power(2, level) > 0.00001 AS split
+  FROM (SELECT t.level + 1 AS level, id, mass, x, y, size,
+               CAST(least(floor((x - min_x) / size * power(2, t.level + 1)), power(2, t.level + 1) - 1) AS BIGINT) AS cx,
+               CAST(least(floor((y - min_y) / size * power(2, t.level + 1)), power(2, t.level + 1) - 1) AS BIGINT) AS cy
+        FROM tree t, box WHERE split))
+SELECT CAST(level AS INTEGER) AS level, cx, cy, bool_or(split) AS split, count(*) AS n, sum(mass) AS mass,
+       sum(mass * x) / sum(mass) AS mass_x, sum(mass * y) / sum(mass) AS mass_y FROM tree GROUP BY level, cx, cy"""

@@ -54,6 +54,16 @@ counts AS (SELECT l.term, count(a.line_no) AS n FROM listed l
            GROUP BY l.term)
 SELECT term, n, CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank FROM counts"""
 
+RUNNING_BRACKET_DEPTH_SQL = f"""WITH {ARTICLES_SQL},
+marks AS (SELECT line_no, unnest(regexp_extract_all(text, '[()]')) AS b,
+                 generate_subscripts(regexp_extract_all(text, '[()]'), 1) AS i FROM articles
+          UNION ALL SELECT line_no, NULL, 0 FROM articles),
+depth AS (SELECT line_no, i, coalesce(sum(CASE b WHEN '(' THEN 1 WHEN ')' THEN -1 ELSE 0 END)
+                 OVER (ORDER BY line_no, i ROWS UNBOUNDED PRECEDING), 0) AS d FROM marks),
+ends AS (SELECT line_no, arg_min(d, i) AS start_depth, arg_max(d, i) AS end_depth, min(d) AS low FROM depth GROUP BY line_no)
+SELECT line_no, CAST(start_depth AS BIGINT) AS start_depth, CAST(end_depth AS BIGINT) AS end_depth,
+       CAST(least(0, min(low) OVER (ORDER BY line_no ROWS UNBOUNDED PRECEDING)) AS BIGINT) AS lowest FROM ends"""
+
 BRACKET_BALANCE_SQL = f"""WITH {ARTICLES_SQL},
 marks AS (SELECT line_no, unnest(regexp_extract_all(text, '[()]')) AS b,
                  generate_subscripts(regexp_extract_all(text, '[()]'), 1) AS i FROM articles),
@@ -116,6 +126,10 @@ def bracket_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.bracket_balance(articles(spark, tables_dir))
 
 
+def running_bracket_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return terms.running_bracket_depth(articles(spark, tables_dir))
+
+
 def char_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.char_frequencies(articles(spark, tables_dir))
 

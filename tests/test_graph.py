@@ -42,6 +42,16 @@ def test_small_graph(spark):
     assert {r.state for r in graph.shortest_paths(df, 0, max_depth=1).collect()} == {0, 1, 2}
 
 
+def test_paths_stay_in_order_when_their_numbers_are_replaced(spark):
+    # two chains whose paths differ at the first move only, and a state that both reach with equal labels
+    edges = [(0, 1, "b"), (0, 2, "a"), (0, 3, "b")]
+    edges += [(k, k + 10, "z") for k in range(1, 90) if k % 10 in (1, 2, 3)] + [(91, 200, "a"), (92, 200, "b"), (93, 200, "a"), (200, 0, "a")]
+    df = spark.createDataFrame(edges, "src long, dst long, label string")
+    got = {r.state: (r.dist, tuple(r.path)) for r in graph.shortest_paths(df, 0, largest_number=40).collect()}
+    assert got == _bfs_python(edges)
+    assert got[200][1][0] == "a"
+
+
 def test_table_matches_python(spark):
     folder = tables_dir("sf0.01")
     rows = [(r.src, r.dst, r.label) for r in spark.read.parquet(f"{folder}/moves.parquet").collect()]

@@ -97,7 +97,7 @@ def test_kmeans_integer_matches_python(spark):
 @pytest.mark.parametrize("module,name", [
     (questions, "group_answers"), (questions, "best_answer_score"), (questions, "category_vectors"),
     (questions, "sample_fraction"), (questions, "sample_exact"), (questions, "sample_per_group"),
-    (questions, "cluster_profile"), (posting_sets, "set_union"), (posting_sets, "set_intersect"),
+    (questions, "cluster_profile"), (questions, "accepted_answers"), (posting_sets, "set_union"), (posting_sets, "set_intersect"),
     (posting_sets, "set_difference"), (posting_sets, "set_map"), (posting_sets, "all_match"),
     (posting_sets, "any_match")])
 def test_against_duckdb(spark, module, name):

@@ -76,6 +76,19 @@ def test_bracket_balance_matches_brute_force(spark, texts):
     assert got == {i: _balanced(t) for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("block", [3, 1 << 14])
+def test_depth_runs_on_from_text_to_text(spark, block):
+    texts = {2: "a) b)", 3: "((", 5: "", 8: "(x) (", 9: ")))", 11: "(((((", 12: ")", 40: "plain"}
+    got = {r.line_no: tuple(r)[1:] for r in terms.running_bracket_depth(_articles(spark, [(k, "t", t) for k, t in texts.items()]), block).collect()}
+    depth = lowest = 0
+    for line, text in texts.items():
+        start = depth
+        for c in text:
+            depth += (c == "(") - (c == ")")
+            lowest = min(lowest, depth)
+        assert got[line] == (start, depth, lowest)
+
+
 def test_char_frequencies_counts_code_points(spark):
     arts = _articles(spark, [(1, "t", "abab"), (2, "t", "a\U0001F680")])
     got = [(r.symbol, r.n, r.rank) for r in terms.char_frequencies(arts).collect()]
@@ -131,7 +144,7 @@ def test_coded_size_counts_uncoded_characters_as_zero(spark):
 
 @pytest.mark.parametrize("name", ["read_page_dump", "filter_token", "term_doc_count", "rank_languages",
                                   "inverted_index", "rank_terms_present", "rank_terms", "bracket_balance",
-                                  "char_frequencies"])
+                                  "char_frequencies", "running_bracket_depth"])
 def test_against_duckdb(spark, name):
     folder = tables_dir("sf0.01")
     sql = getattr(jobs, name.upper() + "_SQL")
