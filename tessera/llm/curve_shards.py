@@ -74,9 +74,11 @@ def curve_shards(rows: DataFrame, key: str, columns: list[str], shards: int, bit
     Adds ``curve`` (place of the row's cell), ``shard`` and ``slot`` (the row's
     place in its shard, from 0).  Rows of one cell are ordered by ``key``, then
     by all columns, so ties and repeated rows have places of their own.  Nulls
-    lie in a column's first range.  An empty table stays empty.  ``rows`` must
-    not have columns of the added names.
+    lie in a column's first range.  An empty table stays empty.  Columns of
+    the added names are an error.
     """
+    if taken := {"curve", "shard", "slot"} & set(rows.columns):
+        raise ValueError(f"the rows already have columns named {', '.join(sorted(taken))}")
     cuts = range_cuts(rows, columns, bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

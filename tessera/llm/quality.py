@@ -196,7 +196,11 @@ def quality_scores(documents: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def keep_good(documents: DataFrame, scorer: Scorer, least: float = KEPT_SCORE) -> DataFrame:
-    """The rows whose texts score ``least`` or more, in all their columns."""
+    """The rows whose texts score ``least`` or more, in all their columns.
+
+    A null text is scored like an empty one, repeated rows stay or go together, and
+    an empty table stays empty.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(scorer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

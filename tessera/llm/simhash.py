@@ -261,7 +261,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
 
     Rows without a doc_id link like others and stay only if no row of their group
     has one.  Rows are told apart by doc_id and text; of those that agree in both
-    one stays.
+    one stays.  Null, empty and blank texts all have fingerprint zero, so one of them
+    stays.  An empty table stays empty.
     """
     text = F.col("text").cast("string")
     printed = _fingerprinted(documents.select(F.col("doc_id").cast("long").alias("of_id"), F.xxhash64(text).alias("of_text"), text.alias("text")), shingle_words)
@@ -274,10 +275,10 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     rows = printed.groupBy("of_id", "of_text").agg(F.count("*").alias("n"))
     marked = rows.join(stay, F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_text") == F.col("key")), "left")
     marked = marked.where("stays is null or n > 1").select("of_id", "of_text", "stays").checkpoint()
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of_id")) & (F.xxhash64(text) == F.col("of_text"))
-    kept, repeated = documents.join(marked, same, "left_anti"), marked.where("stays")
+    docs = documents.select(F.struct(*documents.columns).alias("row"))  # so that no column's name is in the way
+    same = F.col("row.doc_id").cast("long").eqNullSafe(F.col("of_id")) & (F.xxhash64(F.col("row.text").cast("string")) == F.col("of_text"))
+    kept, repeated = docs.join(marked, same, "left_anti").select("row.*"), marked.where("stays")
     if repeated.isEmpty():
         return kept
-    row = F.struct(*documents.columns)
-    one = documents.join(repeated, same).groupBy("of_id", "of_text").agg(F.min_by(row, F.to_json(row)).alias("row"))
+    one = docs.join(repeated, same).groupBy("of_id", "of_text").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return kept.unionByName(one.select("row.*"))

@@ -220,7 +220,11 @@ def toxicity_scores(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
-    """The rows whose texts score under ``least``, in all their columns."""
+    """The rows whose texts score under ``least``, in all their columns.
+
+    Null and empty texts have no terms and so stay wherever most texts are clean;
+    repeated rows stay or go together, and an empty table stays empty.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
