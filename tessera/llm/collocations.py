@@ -34,8 +34,8 @@ BEST = 2000                 #: phrases returned for each language
 COVERED_PERCENT = 50        #: a phrase is dropped if so much of it lies in one longer phrase
 NO_LANGUAGE = "und"
 
-SLICE_BYTES = 2 << 20       #: text handled at a time in a task
-MOST_PHRASES = 300_000      #: phrases that a task holds before it spills
+SLICE_BYTES = 3 << 20       #: text handled at a time in a task
+MOST_PHRASES = 400_000      #: phrases that a task holds before it spills
 MOST_WORDS = 200_000        #: words that a task numbers before it spills everything and starts anew
 TABLE_PHRASES = 20_000      #: phrases in a hash table before it bursts
 FIRST_WORD_PARTS = 16       #: parts into which the phrases with one first word are dealt when runs are merged
@@ -122,6 +122,20 @@ def _known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def distinct_columns(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of a table of numbers from 0 on, in order, and how often each occurs."""
+    bits = int(table.max(initial=1)).bit_length()
+    if bits * len(table) < 64:      # a column fits into one number
+        packed = np.sort(reduce(lambda a, b: a << bits | b, table))
+        begin = np.flatnonzero(np.r_[True, packed[1:] != packed[:-1]])
+        columns = np.stack([packed[begin] >> bits * k & ((1 << bits) - 1) for k in range(len(table) - 1, -1, -1)])
+    else:
+        table = table[:, np.lexsort(table[::-1])]
+        begin = np.flatnonzero(np.r_[True, (table[:, 1:] != table[:, :-1]).any(axis=0)])
+        columns = table[:, begin]
+    return columns, np.diff(np.r_[begin, table.shape[1]])
+
+
 def _counter(length: int, shorter) -> Callable:
     """Runs of the phrases of ``length`` words; for single words also all words of each language, under a null phrase."""
     names = ["lang", "phrase", "n"]
@@ -147,7 +161,10 @@ def _counter(length: int, shorter) -> Callable:
             piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.starts]
             codes, distinct = words.encode()
             langs = rows.column("lang").dictionary_encode()
-            pairs, codes = np.unique(codes * len(langs.dictionary) + langs.indices.to_numpy()[row], return_inverse=True)
+            codes = codes * len(langs.dictionary) + langs.indices.to_numpy()[row]
+            seen = np.zeros(len(distinct) * len(langs.dictionary), bool)
+            seen[codes] = True
+            pairs, codes = np.flatnonzero(seen), (np.cumsum(seen) - 1)[codes]
             texts, lang = distinct.cast(pa.string()).to_pylist(), langs.dictionary.to_pylist()
             named = [f"{texts[p // len(lang)]}\t{lang[p % len(lang)]}" for p in pairs.tolist()]
             if length == 1:
@@ -171,11 +188,9 @@ def _counter(length: int, shorter) -> Callable:
             ids = np.zeros(len(named), np.int64)
             ids[used] = [numbers.setdefault(named[i], len(numbers)) for i in np.flatnonzero(used).tolist()]
 
-            columns = np.stack([ids[codes[at + k]] for k in range(length)])
-            columns = columns[:, np.lexsort(columns[::-1])]
-            begin = np.flatnonzero(np.r_[True, (columns[:, 1:] != columns[:, :-1]).any(axis=0)])
-            phrases = np.ascontiguousarray(columns[:, begin].T.astype(">u4")).view(f"V{4 * length}").ravel().tolist()
-            trie.add(phrases, np.diff(np.r_[begin, columns.shape[1]]).tolist())
+            columns, counts = distinct_columns(np.stack([ids[codes[at + k]] for k in range(length)]))
+            phrases = np.ascontiguousarray(columns.T.astype(">u4")).view(f"V{4 * length}").ravel().tolist()
+            trie.add(phrases, counts.tolist())
             if len(trie) > MOST_PHRASES:
                 yield from spilled(MOST_PHRASES // 2)
         yield from spilled(0)
@@ -196,9 +211,9 @@ def frequent_phrases(documents: DataFrame, longest: int = LONGEST, least: int =
     for length in range(1, longest + 1):
         runs = texts.mapInArrow(_counter(length, shorter), "lang string, phrase string, n long")
         # all runs of a phrase meet where those of its first word do; a common first word is dealt in parts
-        first, part = F.substring_index("phrase", " ", 1).alias("first"), F.pmod(F.hash("phrase"), F.lit(FIRST_WORD_PARTS)).alias("part")
-        runs = runs.select("*", first, part).repartition("lang", "first", "part")
-        merged = runs.groupBy("lang", "first", "part", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least))
+        prefix = F.hash("lang", F.substring_index("phrase", " ", 1), F.pmod(F.hash("phrase"), F.lit(FIRST_WORD_PARTS)))
+        runs = runs.withColumn("prefix", prefix).repartition("prefix")
+        merged = runs.groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least))
         merged = merged.select("lang", "phrase", F.lit(length).alias("words"), "n").checkpoint()
         if length == 1:
             totals = merged.where("phrase is null").select("lang", "n")

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -87,6 +88,14 @@ def test_trie_bursts_and_spills():
     assert got == want and len(trie) == 0
 
 
+@pytest.mark.parametrize("words, largest", [(1, 5), (2, 3), (3, 2**20), (3, 2**30)])
+def test_distinct_columns(words, largest):
+    rng = random.Random(words)
+    rows = [tuple(rng.choice([0, 1, largest - 1, largest]) for _ in range(words)) for _ in range(300)]
+    columns, counts = collocations.distinct_columns(np.array(rows).T)
+    assert list(zip(map(tuple, columns.T.tolist()), counts.tolist())) == sorted(Counter(rows).items())
+
+
 def test_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
     assert collocations.collocations(spark.createDataFrame([("one two", "en")], "text string, lang string")).collect() == []
