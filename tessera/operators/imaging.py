@@ -1,14 +1,14 @@
 """Pixel tables ``(image_id, x, y, rgba)``: channels, box blur, palette seeds.
 
 Images are full rectangles, so a pixel's place in column-major order (x outer,
-y inner) is ``x * height + y`` and is computed, not ranked.  Blur sums run as
-two range windows (along rows, then along columns), each partitioned by one
-image row or column, and divide once at the end.
+y inner) is ``x * height + y`` and is computed, not ranked.  Blur sums run along
+rows and then along columns, each as the difference of two running sums, and
+divide once at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions.pixels import pack, unit, unpack
@@ -22,17 +22,26 @@ def pixel_channels(pixels: DataFrame) -> DataFrame:
     return ch.select("*", *[unit(c).alias(f"u{c}") for c in ("r", "g", "b")])
 
 
+def _sum_near(value: Column, line: WindowSpec, radius: int) -> Column:
+    """Sum over the places within ``radius``: that of all up to the last one less that of all before the first.
+
+    Both sums grow along the line by one value at a time, so their cost doesn't depend on the radius.
+    """
+    before = F.sum(value).over(line.rangeBetween(Window.unboundedPreceding, -radius - 1))
+    return F.sum(value).over(line.rangeBetween(Window.unboundedPreceding, radius)) - F.coalesce(before, F.lit(0))
+
+
 def box_blur(pixels: DataFrame, radius: int) -> DataFrame:
     """Each channel averaged over the (2r+1)^2 box clipped to the image, by integer division."""
     if radius == 0:
         return pixels.select("image_id", "x", "y", "rgba")
     ch = pixels.select("image_id", "x", "y", *unpack("rgba"))
-    along_row = Window.partitionBy("image_id", "y").orderBy("x").rangeBetween(-radius, radius)
-    rows = ch.select("image_id", "x", "y", *[F.sum(c).over(along_row).alias(f"h{c}") for c in CHANNELS],
-                     F.count("*").over(along_row).alias("hn"))
-    along_col = Window.partitionBy("image_id", "x").orderBy("y").rangeBetween(-radius, radius)
-    boxes = rows.select("image_id", "x", "y", *[F.sum(f"h{c}").over(along_col).alias(f"s{c}") for c in CHANNELS],
-                        F.sum("hn").over(along_col).alias("n"))
+    along_row = Window.partitionBy("image_id", "y").orderBy("x")
+    rows = ch.select("image_id", "x", "y", *[_sum_near(F.col(c), along_row, radius).alias(f"h{c}") for c in CHANNELS],
+                     _sum_near(F.lit(1), along_row, radius).alias("hn"))
+    along_col = Window.partitionBy("image_id", "x").orderBy("y")
+    boxes = rows.select("image_id", "x", "y", *[_sum_near(F.col(f"h{c}"), along_col, radius).alias(f"s{c}") for c in CHANNELS],
+                        _sum_near(F.col("hn"), along_col, radius).alias("n"))
     means = [F.expr(f"s{c} div n") for c in CHANNELS]
     return boxes.select("image_id", "x", "y", pack(*means).alias("rgba"))
 

@@ -9,12 +9,12 @@ fit, and no letters are combined that begin no word.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.letters import char_counts, counts_signature, folded, signature, subtract_counts
-from ..functions.text import space_tokens
-from ..storage import checkpoint_base
+from ..functions.text import code_points, space_tokens
+from ..storage import checkpoint_base, stored
 
 
 def dictionary(words: DataFrame) -> DataFrame:
@@ -112,3 +112,36 @@ def phrase_anagrams(phrases: DataFrame, words: DataFrame, max_words: int = 3) ->
         frontier = frontier.join(moves, "rem").join(d, "signature").select(
             "phrase_id", F.col("next").alias("rem"), longer).checkpoint()
     return result
+
+
+def anagram_counts(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """``(phrase_id, words, sentences)``: how many sentences ``phrase_anagrams`` has for each length, without a limit.
+
+    Spaces within dictionary words don't count as letters here.  No sentence is built.  A phrase's letters are an array of counts, and a round takes
+    one more word from all arrays that are left.  Equal arrays are then added up, so the
+    work grows with the different sets of letters left and not with the sentences.  Every
+    word takes a letter, which ends the rounds.  An empty phrase has one sentence of no words.
+    """
+    known = words.select("word").distinct().groupBy(signature("word", drop_spaces=True).alias("sub")).agg(F.count("*").alias("n"))
+    known = known.filter(F.length("sub") > 0)
+    ps = stored(phrase_signatures(phrases).withColumnRenamed("signature", "sig"), "phrase-letters")
+    sigs = ps.select("sig").distinct()
+
+    def counts(text: str) -> Column:
+        letters = F.array_sort(F.array_distinct(code_points("sig")))
+        return F.transform(letters, lambda c: F.coalesce(F.try_element_at(char_counts(text), c), F.lit(0)))
+
+    moves = spellable_signatures(sigs, known.withColumnRenamed("sub", "signature")).join(known, "sub")
+    moves = stored(moves.select("sig", counts("sub").alias("taken"), "n"), "phrase-words")
+    open_ = sigs.filter(F.length("sig") > 0).select("sig", counts("sig").alias("left"), F.lit(1).cast("long").alias("ways"))
+    found = sigs.filter(F.length("sig") == 0).select("sig", F.lit(0).alias("words"), F.lit(1).cast("long").alias("sentences"))
+    length, done = 0, F.forall("left", lambda n: n == 0)
+    while not open_.isEmpty():
+        length += 1
+        left = F.zip_with("left", "taken", lambda a, b: a - b)
+        after = open_.join(moves, "sig").select("sig", left.alias("left"), (F.col("ways") * F.col("n")).alias("ways"))
+        after = after.filter(F.forall("left", lambda n: n >= 0)).groupBy("sig", "left").agg(F.sum("ways").alias("ways"))
+        after = stored(after, "letters-left")
+        found = found.unionByName(after.filter(done).select("sig", F.lit(length).alias("words"), F.col("ways").alias("sentences")))
+        open_ = after.filter(~done)
+    return ps.join(found, "sig").select("phrase_id", "words", "sentences")

@@ -58,6 +58,10 @@ def phrase_anagrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phrase_anagrams_job(_phrases(spark, tables_dir), _words(spark, tables_dir)).result
 
 
+def phrase_anagram_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.anagram_counts(_phrases(spark, tables_dir), _words(spark, tables_dir))
+
+
 _SIG = "array_to_string(list_sort(regexp_extract_all(lower({}), '(?s).')), '')"
 _DICT = f"(SELECT DISTINCT word, {_SIG.format('word')} AS signature FROM words WHERE length(word) > 0)"
 _PHRASE_SIG = "(SELECT phrase_id, " + _SIG.format("replace(phrase, ' ', '')") + " AS signature FROM phrases)"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import coding, terms
+from ..operators import coding, posting_lists, terms
 from ..report import JobResult
 from ..sources.dump import parse_dump_lines
 from ..storage import scratch_path
@@ -75,6 +77,13 @@ summary AS (SELECT line_no, min(d) AS low, max(CASE WHEN from_end = 1 THEN d END
 SELECT a.line_no, coalesce(s.low >= 0 AND s.last = 0, true) AS balanced
 FROM articles a LEFT JOIN summary s USING (line_no)"""
 
+SEARCH_ARTICLES_SQL = f"""WITH {ARTICLES_SQL}, {LANGUAGES_SQL},
+found AS (SELECT term, line_no FROM languages JOIN articles ON list_contains(string_split(text, ' '), term))
+SELECT [a.term, b.term] AS terms, line_no FROM found a JOIN found b USING (line_no) WHERE a.term < b.term
+UNION ALL
+SELECT [a.term, b.term, c.term], line_no FROM found a JOIN found b USING (line_no) JOIN found c USING (line_no)
+WHERE a.term < b.term AND b.term < c.term"""
+
 CHAR_FREQUENCIES_SQL = f"""WITH {ARTICLES_SQL},
 counts AS (SELECT symbol, count(*) AS n
            FROM (SELECT unnest(regexp_extract_all(text, '(?s).')) AS symbol FROM articles) GROUP BY symbol)
@@ -122,6 +131,18 @@ def rank_terms_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.rank_terms_present(articles(spark, tables_dir))
 
 
+def search_articles_job(arts: DataFrame, searches: list[tuple[str, ...]], folder: str) -> DataFrame:
+    """Index every word of the articles in ``folder`` and answer the searches from there."""
+    posting_lists.write_index(arts, folder)
+    return posting_lists.search_all(arts.sparkSession.read.parquet(folder), searches)
+
+
+def search_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The articles that mention two or three languages together, for every such set of languages."""
+    searches = [s for size in (2, 3) for s in combinations(terms.LANGUAGES, size)]
+    return search_articles_job(articles(spark, tables_dir), searches, scratch_path(spark, "article-index"))
+
+
 def bracket_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.bracket_balance(articles(spark, tables_dir))
 

@@ -86,6 +86,24 @@ def test_phrase_anagrams_golden(spark):
     assert [tuple(r.sentence) for r in got if r.phrase_id == 1] == [()]
 
 
+def test_anagram_counts_match_listing(spark):
+    d = ["Rex", "Lin", "Zulu", "nil", "null", "Uzi", "rulez", "Linux", "a", "A", "ab", "b", "", " ", "i n"]
+    phrases = ["Linux rulez", "  ", "aabb", "zz", "Linux rulez", "nini"]
+    got = sorted(tuple(r) for r in ops.anagram_counts(_phrases(spark, phrases), _words(spark, d + ["ab"])).collect())
+    plain = [w.replace(" ", "") for w in d if w.strip()]
+    want = sorted((i, n, k) for i, p in enumerate(phrases) for n, k in Counter(map(len, _anagrams_python(p, plain, 9))).items())
+    assert got == want
+    assert ops.anagram_counts(_phrases(spark, ["ab"]), _words(spark, [])).collect() == []
+
+
+def test_anagram_counts_on_table_match_python(spark):
+    folder = tables_dir("sf0.01")
+    words = [r.word for r in spark.read.parquet(f"{folder}/words.parquet").collect()]
+    phrases = {r.phrase_id: r.phrase for r in spark.read.parquet(f"{folder}/phrases.parquet").collect()}
+    want = sorted((i, n, k) for i, p in phrases.items() for n, k in Counter(map(len, _anagrams_python(p, words, 99))).items())
+    assert sorted(tuple(r) for r in jobs.phrase_anagram_counts(spark, folder).collect()) == want
+
+
 def test_phrase_anagrams_on_table_match_python(spark):
     folder = tables_dir("sf0.01")
     words = [r.word for r in spark.read.parquet(f"{folder}/words.parquet").collect()]
