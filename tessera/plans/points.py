@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geometry import squared_distance as sq_dist
 from ..operators import clustering as ops
+from ..operators.spread_seeds import seeds_apart
 from ..report import JobResult
 from ..sources.points import generate_points as generate
 from ..tables import read_table
@@ -71,6 +72,10 @@ def seed_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.seed_centroids(_points(spark, tables_dir), K, SEED)
 
 
+def seed_centroids_apart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seeds_apart(_points(spark, tables_dir), K)
+
+
 def assign_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
     pts = _points(spark, tables_dir)
     return ops.assign_nearest(pts, _seeds(pts)).select("id", "cluster", "dist2")
