@@ -8,7 +8,7 @@ five fields, fail the read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -18,16 +18,23 @@ POSTING_SCHEMA = StructType([
     StructField("score", IntegerType()), StructField("tags", StringType())])
 
 
+def _integer(field: Column, kind: str) -> Column:
+    """The integer that a field holds; anything else fails the read, whether or not Spark's ANSI mode is on."""
+    number = F.when(field.rlike("^[+-]?[0-9]+$"), field.try_cast(kind))
+    wrong = F.raise_error(F.concat(F.lit("not an integer in a posting line: "), field))
+    return F.when(field.isNull() | number.isNotNull(), number).otherwise(wrong.cast(kind))
+
+
 def parse_posting_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     fields = F.split(F.col(column), ",", -1)
     checked = lines.select(fields.alias("f")).filter(
         F.when(F.size("f") >= 5, F.lit(True)).otherwise(F.raise_error(F.lit("posting line with fewer than 5 fields"))))
     f = F.col("f")
     return checked.select(
-        f[0].cast("int").alias("posting_type"), f[1].cast("long").alias("id"),
-        F.nullif(f[2], F.lit("")).cast("long").alias("accepted_answer"),
-        F.nullif(f[3], F.lit("")).cast("long").alias("parent_id"),
-        f[4].cast("int").alias("score"), F.try_element_at(f, F.lit(6)).alias("tags")).to(POSTING_SCHEMA)
+        _integer(f[0], "int").alias("posting_type"), _integer(f[1], "long").alias("id"),
+        _integer(F.nullif(f[2], F.lit("")), "long").alias("accepted_answer"),
+        _integer(F.nullif(f[3], F.lit("")), "long").alias("parent_id"),
+        _integer(f[4], "int").alias("score"), F.try_element_at(f, F.lit(6)).alias("tags")).to(POSTING_SCHEMA)
 
 
 def read_postings(spark: SparkSession, path: str) -> DataFrame:

@@ -15,9 +15,10 @@ def header_schema(columns: list[str]) -> StructType:
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header into a typed table; malformed numbers fail the read.
 
-    Blank cells read as null (CSV sources are always nullable), so callers set
+    The columns of all files must come in the order of the first one's header; a file
+    with another order fails the read.  Blank cells read as null (CSV sources are always nullable), so callers set
     such rows aside with ``operators.survey.blank_rows``.
     """
     columns = spark.read.option("header", True).csv(path).columns
-    return (spark.read.option("header", True).option("mode", "FAILFAST")
+    return (spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False)
             .schema(header_schema(columns)).csv(path))

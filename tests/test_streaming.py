@@ -82,7 +82,13 @@ def test_posting_lines(spark):
                    (2, 11, None, 10, -2, None)]
 
 
-@pytest.mark.parametrize("line", ["1,10,,3", "1,x,,,3,Java", "1,10,,,3.5,Java"])
-def test_bad_posting_lines_fail(spark, line):
-    with pytest.raises(Exception):
-        parse_posting_lines(spark.createDataFrame([(line,)], "value string")).collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("line", ["1,10,,3", "1,x,,,3,Java", "1,10,,,3.5,Java", "1,10,,,99999999999,Java"])
+def test_bad_posting_lines_fail(spark, line, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="posting line"):
+            parse_posting_lines(spark.createDataFrame([(line,)], "value string")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

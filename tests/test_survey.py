@@ -57,6 +57,13 @@ def test_wide_csv_round_trip(spark, tmp_path):
     assert survey.blank_rows(back).count() == 1
 
 
+def test_csv_file_with_other_column_order_fails(spark, tmp_path):
+    for i, header in enumerate(["id,a,b", "id,b,a"]):
+        (tmp_path / f"{i}.csv").write_text(f"{header}\n1,2,3\n")
+    with pytest.raises(Exception):
+        read_wide_csv(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("name", ["sum_column_groups", "bucket_codes", "time_use_summary", "conform_summary",
                                   "time_use_grouped"])
 def test_against_duckdb(spark, name):
