@@ -8,6 +8,9 @@ mass: a number of cells per level that does not depend on the number of bodies.
 At the finest level, where a side is ``reach`` to twice ``reach`` long, the cells nearer
 than that pull as clumps, 16 to a side.  Bodies at one place are accelerated
 alike, so the pull is found once for each place.
+
+Cells are as many as bodies, or more, so both sides of each join are sorted: Spark
+would judge them by their compressed size and gather them on the driver.
 """
 
 from __future__ import annotations
@@ -74,19 +77,16 @@ def accelerations(bodies: DataFrame, gravity: float = 100.0, reach: float = 1.0)
     apart = F.greatest(F.abs(F.col("nx") - F.col("cx")), F.abs(F.col("ny") - F.col("cy"))) > RING
     parents_near = F.greatest(*[F.abs(F.shiftright(f"n{c}", 1) - F.shiftright(f"c{c}", 1)) for c in "xy"]) <= RING
     felt = _around(levels.select("level", "cx", "cy"), 2 * RING + 1).filter(apart & parents_near).join(
-        levels.withColumnsRenamed({"cx": "nx", "cy": "ny"}), ["level", "nx", "ny"])
-    # handed down to the finest cells
-    chains = leaves.select("cx", "cy", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("level")).select(
-        F.col("cx").alias("leaf_x"), F.col("cy").alias("leaf_y"), "level",
-        *[F.expr(f"shiftright({c}, {depth} - level)").alias(c) for c in ("cx", "cy")])
-    far = chains.join(felt, ["level", "cx", "cy"]).select(
-        F.col("leaf_x").alias("cx"), F.col("leaf_y").alias("cy"), "mass", "x", "y")
+        levels.withColumnsRenamed({"cx": "nx", "cy": "ny"}).hint("merge"), ["level", "nx", "ny"])
     near = _around(leaves.select("cx", "cy"), RING).join(
-        _merged(places, "cx", "cy", "kx", "ky").drop("kx", "ky").withColumnsRenamed({"cx": "nx", "cy": "ny"}),
-        ["nx", "ny"]).select("cx", "cy", "mass", "x", "y")
-
-    sources = far.unionByName(near).withColumnsRenamed({"x": "sx", "y": "sy"})
-    pulls = places.select("x", "y", "cx", "cy").join(sources, ["cx", "cy"]).withColumn(
+        _merged(places, "cx", "cy", "kx", "ky").drop("kx", "ky").withColumnsRenamed({"cx": "nx", "cy": "ny"}).hint("merge"),
+        ["nx", "ny"]).select(F.lit(depth + 1).alias("level"), "cx", "cy", "mass", "x", "y")
+
+    # every place takes part in the cells around it at each level; those that pull as clumps come last
+    sources = felt.select("level", "cx", "cy", "mass", "x", "y").unionByName(near).withColumnsRenamed({"x": "sx", "y": "sy"})
+    parts = places.select("x", "y", "cx", "cy", F.explode(F.sequence(F.lit(0), F.lit(depth + 1))).alias("level")).select(
+        "x", "y", "level", *[F.expr(f"shiftright({c}, greatest({depth} - level, 0))").alias(c) for c in ("cx", "cy")])
+    pulls = parts.join(sources.hint("merge"), ["level", "cx", "cy"]).withColumn(
         "d2", F.expr("(sx - x) * (sx - x) + (sy - y) * (sy - y)"))
     strength = F.when(F.col("d2") > reach * reach, gravity * F.col("mass") / (F.col("d2") * F.sqrt("d2"))).otherwise(0.0)
     return pulls.groupBy("x", "y").agg(F.sum(strength * (F.col("sx") - F.col("x"))).alias("ax"),
@@ -107,6 +107,6 @@ def advance(bodies: DataFrame, step: float = 0.01, gravity: float = 100.0) -> Da
     staying = bodies.select(*columns)
     if box["size"] > 0:
         staying = staying.filter(~escaping(box, total, gravity))
-    return staying.join(accelerations(bodies, gravity), ["x", "y"]).select(
+    return staying.join(accelerations(bodies, gravity).hint("merge"), ["x", "y"]).select(
         "id", "mass", *[(F.col(c) + step * F.col(f"v{c}")).alias(c) for c in "xy"],
         *[(F.col(f"v{c}") + step * F.col(f"a{c}")).alias(f"v{c}") for c in "xy"])

@@ -62,3 +62,11 @@ def test_few_bodies(spark):
     assert gravity.advance(spark.createDataFrame([], SCHEMA)).count() == 0
     alone = gravity.advance(spark.createDataFrame([(1, 2.0, 3.0, 4.0, 100.0, 0.0)], SCHEMA)).collect()
     assert [tuple(r) for r in alone] == [(1, 2.0, 4.0, 4.0, 100.0, 0.0)]
+
+
+def test_nothing_as_large_as_the_bodies_is_broadcast(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, 1.0, float(x), float(y), 0.0, 0.0) for i, (x, y) in enumerate(rng.uniform(0, 500, (200, 2)))]
+    step = gravity.advance(spark.createDataFrame(rows, SCHEMA))
+    assert len(step.collect()) == 200
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
