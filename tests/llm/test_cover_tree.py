@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import cover_tree
 from tessera.llm.cover_tree import CoverTree, Walk
@@ -89,3 +90,13 @@ def test_against_all_pairs(spark, kind, cell_rows):
 
 def test_empty_table(spark):
     assert cover_tree.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_trees_are_dealt_out_once_and_not_for_each_pair(spark):
+    trees = spark.createDataFrame([(str(k), bytes([k])) for k in range(40)], "cell string, tree binary")
+    pairs = trees.crossJoin(trees.select(F.col("cell").alias("b"))).select(F.col("cell").alias("a"), "b").where("a <= b")
+    met = cover_tree.meet(pairs, trees)
+    rows = met.collect()
+    assert sorted((int(r.a), int(r.b), r.tree[0], r.other_tree[0]) for r in rows) == sorted((a, b, a, b) for a in range(40) for b in range(40) if str(a) <= str(b))
+    above = met._jdf.queryExecution().executedPlan().toString().split("CartesianProduct")[0]
+    assert "Exchange" not in above
