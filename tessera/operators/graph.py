@@ -32,7 +32,8 @@ def _paths(states: DataFrame, depth: int) -> DataFrame:
     known = states.select("state", "dist", "came_from", F.when(F.col("label").isNull(), F.array().cast("array<string>")).otherwise(F.array("label")).alias("path"))
     for _ in range(max(depth - 1, 0).bit_length()):
         before = known.select(F.col("state").alias("came_from"), F.col("came_from").alias("earlier"), F.col("path").alias("start"))
-        joined = known.join(before, "came_from", "left")
+        # sorted on both sides: paths take little room in files but far more in memory, where a broadcast would gather them
+        joined = known.join(before.hint("merge"), "came_from", "left")
         known = stored(joined.select("state", "dist", F.col("earlier").alias("came_from"), F.concat(F.coalesce("start", F.array().cast("array<string>")), "path").alias("path")))
     return known.select("state", "dist", "path")
 

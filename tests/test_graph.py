@@ -60,3 +60,17 @@ def test_table_matches_python(spark):
     top = max(max(s, d) for s, d, _ in rows)
     goal = [(r.goal, r.dist, tuple(r.path)) for r in jobs.shortest_path_to_goal(spark, folder).collect()]
     assert goal == ([(top, *got[top])] if top in got else [])
+
+
+def test_paths_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def keep(table):
+        table.collect()     # joins are settled when they run
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return table
+
+    monkeypatch.setattr(graph, "stored", keep)
+    states = spark.createDataFrame([(0, 0, None, None, 0)] + [(k, k, k - 1, "ab"[k % 2], 0) for k in range(1, 6)], graph.LEVEL)
+    assert {r.state: "".join(r.path) for r in graph._paths(states, 5).collect()} == {k: "bababa"[:k] for k in range(6)}
+    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
