@@ -8,10 +8,13 @@ and an update is one partial aggregate keyed by cluster.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from hashlib import md5
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.geometry import nearest_sql, quote, squared_distance
 
@@ -35,18 +38,32 @@ def centroid_frame(spark, cents: Sequence[tuple[int, Sequence]], coords: Sequenc
     return spark.createDataFrame([(cid, *pt) for cid, pt in cents], schema)
 
 
+def _smallest_hashes(points: Iterator[pa.RecordBatch], k: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """The points that may win a draw: for each draw those with the smallest hash so far, with ``cluster`` and ``h`` added."""
+    prefixes = [f"{seed}:{j}:".encode() for j in range(k)]
+    least: list[bytes | None] = [None] * k
+    for batch in points:
+        keys = [None if key is None else key.encode() for key in batch.column("key").to_pylist()]
+        for j, prefix in enumerate(prefixes if keys else ()):
+            hashes = [b"" if key is None else md5(prefix + key).digest() for key in keys]
+            first = min(hashes)
+            if least[j] is None or first <= least[j]:
+                least[j] = first
+                found = batch.take(pa.array([i for i, h in enumerate(hashes) if h == first]))
+                yield pa.RecordBatch.from_arrays([pa.array([j] * len(found), pa.int32()), pa.array([first] * len(found), pa.binary()), *found.columns[1:]],
+                                                 names=["cluster", "h", *found.schema.names[1:]])
+
+
 def seed_centroids(points: DataFrame, k: int = 32, seed: int = 7, coords: Sequence[str] = XYZ) -> DataFrame:
     """k independent draws with replacement: draw j takes the point with the smallest
-    MD5 of ``seed:j:id`` (ties by id).  Each point is hashed once per draw and a
-    partial ``min`` keeps one candidate per draw in every task."""
-    fields = ", ".join(f"'{c}', {quote(c)}" for c in coords)
-    drawn = points.sparkSession.sql(
-        f"SELECT j AS cluster, min(named_struct('h', md5(concat('{int(seed)}:', j, ':', CAST(id AS STRING))), "
-        f"'id', id, {fields})) AS p FROM {{points}} LATERAL VIEW explode(sequence(0, {k - 1})) t AS j GROUP BY j",
-        points=points).select(F.struct("cluster", "p").alias("s"))
-    return drawn.filter(F.col("s.p").isNotNull()).select(
-        F.col("s.cluster").cast("int").alias("cluster"), F.col("s.p.id").alias("id"),
-        *[F.col(f"s.p.{c}").alias(c) for c in coords])
+    MD5 of ``seed:j:id`` (ties by id).  Each point is hashed once per draw, and only
+    those with the smallest hash that their task has met are compared by Spark, which
+    would sort a copy of every point for each draw otherwise."""
+    keyed = points.select(F.col("id").cast("string").alias("key"), "id", *coords)
+    schema = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("h", T.BinaryType()), *keyed.schema.fields[1:]])
+    candidates = keyed.mapInArrow(lambda batches: _smallest_hashes(batches, k, seed), schema)
+    drawn = candidates.groupBy("cluster").agg(F.min(F.struct("h", "id", *coords)).alias("p"))
+    return drawn.select("cluster", "p.id", *[F.col("p")[c].alias(c) for c in coords])
 
 
 def assign_nearest(points: DataFrame, cents: Sequence[tuple[int, Sequence]], coords: Sequence[str] = XYZ,

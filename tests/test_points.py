@@ -1,4 +1,7 @@
+from hashlib import md5
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.operators import clustering as ops
@@ -72,6 +75,16 @@ def test_against_duckdb(spark, name):
     assert_same_rows(got, duck_rows(getattr(jobs, name.upper() + "_SQL"), folder), digits=9)
 
 
+def test_draws_hand_few_points_to_spark():
+    ids = np.random.default_rng(1).permutation(20_000)
+    table = pa.table({"key": [str(i) for i in ids], "id": ids, "x": ids / 7})
+    found = pa.Table.from_batches(ops._smallest_hashes(table.to_batches(1000), 4, 7)).to_pylist()
+    assert len(found) < 100
+    for j in range(4):
+        want = min(ids.tolist(), key=lambda i: md5(f"7:{j}:{i}".encode()).digest())
+        assert min((r["h"], r["id"], r["x"]) for r in found if r["cluster"] == j)[1:] == (want, want / 7)
+
+
 def test_generated_kmeans_runs(spark):
     folder = tables_dir("sf0.001")
     rows = jobs.kmeans_generated(spark, folder).collect()
