@@ -85,6 +85,12 @@ def test_draws_hand_few_points_to_spark():
         assert min((r["h"], r["id"], r["x"]) for r in found if r["cluster"] == j)[1:] == (want, want / 7)
 
 
+def test_draws_among_points_of_one_id_take_the_smallest(spark):
+    pts = spark.createDataFrame([(5, 2.0, 0.0, 0.0), (5, 1.0, 3.0, 0.0), (5, 1.0, 2.0, 0.0)], "id long, x double, y double, z double")
+    assert sorted(map(tuple, ops.seed_centroids(pts, 2, 7).collect())) == [(0, 5, 1.0, 2.0, 0.0), (1, 5, 1.0, 2.0, 0.0)]
+    assert ops.seed_centroids(pts.limit(0), 2, 7).collect() == []
+
+
 def test_generated_kmeans_runs(spark):
     folder = tables_dir("sf0.001")
     rows = jobs.kmeans_generated(spark, folder).collect()
