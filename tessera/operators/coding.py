@@ -12,10 +12,12 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TEXTS_AT_ONCE = 64  #: texts that a task codes before it hands them on
+
 
 def huffman_codes(weights: dict[str, int]) -> dict[str, str]:
     """Each symbol's bits in the Huffman tree of ``weights``, from the root down.
@@ -84,22 +86,35 @@ def text_decoder(codes: dict[str, str]):
     return decode
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``TEXTS_AT_ONCE`` at a time."""
+    return (batch.slice(start, TEXTS_AT_ONCE) for batch in batches for start in range(0, len(batch), TEXTS_AT_ONCE))
+
+
+def encoded(batches: Iterator[pa.RecordBatch], codes: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """Batches of ``(line_no, text)`` as ``(line_no, bits, code)``; the digits of one text at a time are held."""
+    table = str.maketrans(codes)
+    for batch in _few(batches):
+        sizes, packed = [], []
+        for text in batch.column("text"):
+            digits = text.as_py().translate(table)
+            sizes.append(len(digits))
+            packed.append(pack_bits(digits))
+        yield pa.RecordBatch.from_arrays([batch.column("line_no"), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], names=["line_no", "bits", "code"])
+
+
 def encode_texts(articles: DataFrame, codes: dict[str, str]) -> DataFrame:
     """``(line_no, bits, code)``: each text in ``codes``, which must have all its symbols."""
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = str.maketrans(codes)
-        for batch in batches:
-            bits = [text.translate(table) for text in batch["text"]]
-            yield pd.DataFrame({"line_no": batch["line_no"], "bits": [len(b) for b in bits], "code": [pack_bits(b) for b in bits]})
-
-    return articles.select("line_no", "text").mapInPandas(encode, "line_no long, bits long, code binary")
+    texts = articles.select(F.col("line_no").cast("long"), "text")
+    return texts.mapInArrow(lambda batches: encoded(batches, codes), "line_no long, bits long, code binary")
 
 
 def decode_texts(coded: DataFrame, codes: dict[str, str]) -> DataFrame:
     """``(line_no, text)`` of articles written by ``encode_texts``."""
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_of = text_decoder(codes)
-        for batch in batches:
-            yield pd.DataFrame({"line_no": batch["line_no"], "text": [text_of(c, n) for c, n in zip(batch["code"], batch["bits"])]})
+        for batch in _few(batches):
+            texts = [text_of(code.as_py(), bits.as_py()) for code, bits in zip(batch.column("code"), batch.column("bits"))]
+            yield pa.RecordBatch.from_arrays([batch.column("line_no"), pa.array(texts, pa.string())], names=["line_no", "text"])
 
-    return coded.select("line_no", "bits", "code").mapInPandas(decode, "line_no long, text string")
+    return coded.select("line_no", "bits", "code").mapInArrow(decode, "line_no long, text string")

@@ -1,5 +1,8 @@
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings, strategies as st
 
@@ -185,6 +188,18 @@ def test_coded_text_round_trip(text):
     assert coding.text_decoder(codes)(coding.pack_bits(bits), len(bits)) == text
 
 
+def test_encoding_holds_the_digits_of_few_texts():
+    batch = pa.record_batch({"line_no": list(range(2000)), "text": ["ab" * 5000] * 2000})
+    tracemalloc.start()
+    try:
+        bits = sum(pc.sum(part.column("bits")).as_py() for part in coding.encoded(iter([batch]), {"a": "000001", "b": "11"}))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert bits == 2000 * 5000 * 8
+    assert peak < 10_000_000    # all digits at once are 80 MB
+
+
 def test_encode_articles(spark, caplog):
     folder = tables_dir("sf0.01")
     with caplog.at_level("INFO", "tessera"):
