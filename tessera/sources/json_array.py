@@ -76,8 +76,13 @@ def _starts(sums: list) -> dict[tuple[str, int], tuple[bool, int, int]]:
     return starts
 
 
+def _found(row: dict, pos: int, part: int | None, text: str) -> dict:
+    """An element, or a part of one.  Only whole ones are in ``element``, as Spark may parse that column before it sets parts aside."""
+    return row | {"pos": pos, "part": part, "element": text if part is None else None, "piece": None if part is None else text}
+
+
 def _elements(batches: Iterator[pa.RecordBatch], starts: dict[tuple[str, int], tuple[bool, int, int]]) -> Iterator[dict]:
-    """Rows with ``pos`` and ``element``; an element that may go on in another range has its range as ``part``."""
+    """Rows with ``pos`` and ``element``; one that may go on in another range has its range as ``part`` and its text as ``piece``."""
     for key, pieces in _ranges(batches):
         in_string, depth, pos = starts[key]
         text, begun, row = [], False, {}
@@ -85,7 +90,7 @@ def _elements(batches: Iterator[pa.RecordBatch], starts: dict[tuple[str, int], t
             piece = row["value"]
             if not in_string and depth <= 1:    # the comma before this piece parts two elements
                 if text:
-                    yield row | {"pos": pos, "part": None if begun else key[1], "element": ",".join(text)}
+                    yield _found(row, pos, None if begun else key[1], ",".join(text))
                 text, begun, pos = [], True, pos + depth
             opens = not in_string and depth == 0
             outside, in_string = _outside(piece, in_string)
@@ -98,7 +103,7 @@ def _elements(batches: Iterator[pa.RecordBatch], starts: dict[tuple[str, int], t
                 raise ValueError(f"{key[0]} is not one complete JSON array: element {pos} is malformed")
             text.append(piece[opens:len(piece) - (depth == 0)])
         if text and not (depth == 0 and pos == 0 and not "".join(text).strip()):    # but for an empty array
-            yield row | {"pos": pos, "part": None if begun and depth == 0 else key[1], "element": ",".join(text)}
+            yield _found(row, pos, None if begun and depth == 0 else key[1], ",".join(text))
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
@@ -122,14 +127,14 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
         first = next(batches, None)
         if first is None:
             return
-        schema = pa.schema([*(first.schema.field(c) for c in [*folders, "_file"]), ("pos", pa.int64()), ("part", pa.int64()), ("element", pa.string())])
+        schema = pa.schema([*(first.schema.field(c) for c in [*folders, "_file"]), ("pos", pa.int64()), ("part", pa.int64()), ("element", pa.string()), ("piece", pa.string())])
         for rows in batched(_elements((b for group in ([first], batches) for b in group), shared.value), ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist([{name: row[name] for name in schema.names} for row in rows], schema)
 
-    schema = T.StructType([pieces.schema[c] for c in [*folders, "_file"]]).add("pos", "long").add("part", "long").add("element", "string")
+    schema = T.StructType([pieces.schema[c] for c in [*folders, "_file"]]).add("pos", "long").add("part", "long").add("element", "string").add("piece", "string")
     found = pieces.mapInArrow(run, schema).withColumnRenamed("_file", "file")
     keys = [*folders, "file", "pos"]
-    parts = found.where("part is not null").groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("part", "element")))["element"].alias("parts"))
+    parts = found.where("part is not null").groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("part", "piece")))["piece"].alias("parts"))
     elements = found.where("part is null").select(*keys, "element").unionByName(parts.select(*keys, F.array_join("parts", ",").alias("element")))
     blank = F.raise_error(F.concat(F.lit("malformed JSON array, nothing stands for an element: "), "file")).cast("string")
     return elements.withColumn("element", F.when(F.trim(F.translate("element", "\t\r\n", "   ")) == "", blank).otherwise(F.col("element")))

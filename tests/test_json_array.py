@@ -4,6 +4,7 @@ import random
 import pytest
 
 from tessera.sources.json_array import read_json_arrays
+from tessera.sources.posts_json import read_json_posts_job
 
 
 @pytest.fixture
@@ -52,3 +53,12 @@ def test_incomplete_arrays_are_errors(spark, tmp_path, text):
     (tmp_path / "a.json").write_text(text)
     with pytest.raises(Exception, match="(?i)complete JSON array|malformed"):
         read_json_arrays(spark, str(tmp_path)).collect()
+
+
+def test_parts_of_an_element_are_not_parsed_alone(spark, small_ranges, tmp_path):
+    # made-up posts, one in three without a count; a filter on parsed values may be run where elements are still in parts
+    posts = [{"text": f"post, {k}"} | ({"retweets": k + 0.5} if k % 3 else {}) for k in range(90)]
+    (tmp_path / "news.json").write_text(json.dumps(posts))
+    read = read_json_posts_job(spark, str(tmp_path))
+    assert read.report == {"posts_without_count": {"news": 30}}
+    assert read.result.where("retweets >= 0").count() == 60
