@@ -3,8 +3,9 @@ import random
 
 import pytest
 
+from tessera.plans.posts import trending_report_job
 from tessera.sources.json_array import read_json_arrays
-from tessera.sources.posts_json import read_json_posts_job
+from tessera.sources.posts_json import read_json_posts, read_json_posts_job
 
 
 @pytest.fixture
@@ -62,3 +63,12 @@ def test_parts_of_an_element_are_not_parsed_alone(spark, small_ranges, tmp_path)
     read = read_json_posts_job(spark, str(tmp_path))
     assert read.report == {"posts_without_count": {"news": 30}}
     assert read.result.where("retweets >= 0").count() == 60
+
+
+def test_report_over_feeds_in_ranges(spark, small_ranges, tmp_path):
+    # made-up posts, one in three without a count
+    posts = [{"text": f"ios, {k}"} | ({"retweet_count": k + 0.5} if k % 3 else {}) for k in range(60)]
+    (tmp_path / "news.json").write_text(json.dumps(posts))
+    report = trending_report_job(read_json_posts(spark, str(tmp_path)))
+    assert report.report == {"posts_without_count": 20}
+    assert [tuple(r) for r in report.result.orderBy("rank").collect()] == [(i + 1, "news", f"ios, {k}", k) for i, k in enumerate(k for k in range(59, -1, -1) if k % 3)]
