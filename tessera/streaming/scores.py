@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.terms import LANGUAGES
@@ -23,7 +24,9 @@ from ..sources.postings import POSTING_SCHEMA
 
 TOTALS_SCHEMA = "language string, answered long, score long, changed boolean"
 
-BLOCK = 1024    #: question ids that share one row of state
+#: Question ids that share one row of state.  Handing a block to Python takes some milliseconds, as much as its work for
+#: thousands of postings, and ids have gaps; so blocks are wide.
+BLOCK = 16_384
 
 _QUESTION = "block long, question_id long, tag string, best long"
 _CHANGE = "language string, answered long, score long"
@@ -50,9 +53,10 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     questions = {q: (tag, best) for q, tag, best in zip(*state.get)} if state.exists else {}
     totals: Counter = Counter()
     for batch in batches:
-        for q, tag, best in zip(batch["question_id"].tolist(), batch["tag"], batch["best"]):
+        scores = [int(best) if known else None for best, known in zip(batch["best"].tolist(), batch["best"].notna().tolist())]
+        for q, tag, best in zip(batch["question_id"].tolist(), batch["tag"].tolist(), scores):
             old = questions.get(q, (None, None))
-            new = (_higher(old[0], tag if isinstance(tag, str) else None), _higher(old[1], None if pd.isna(best) else int(best)))
+            new = (_higher(old[0], tag if isinstance(tag, str) else None), _higher(old[1], best))
             questions[q] = new
             before, after = _adds(*old), _adds(*new)
             if before != after:
@@ -78,7 +82,7 @@ def language_changes(postings: DataFrame, languages=LANGUAGES) -> DataFrame:
         _changes, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout)
 
 
-def run_language_scores(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int | None = None) -> None:
+def run_language_scores(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Read every file of postings under ``source`` available now and write new totals to ``output`` batch by batch.
 
     Each batch has its own folder with the totals of all languages, at most one row for
@@ -101,6 +105,7 @@ def run_language_scores(spark: SparkSession, source: str, checkpoint: str, outpu
     query = (language_changes(reader.parquet(source)).writeStream.outputMode("update").foreachBatch(add)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    return query
 
 
 def read_score_changes(spark: SparkSession, output: str) -> DataFrame:

@@ -30,3 +30,12 @@ def test_only_changed_languages_are_reported(spark, tmp_path):
     output = _run(spark, tmp_path, [ANSWERS, QUESTIONS, later, later])
     changes = sorted(map(tuple, read_score_changes(spark, output).collect()))
     assert changes == [(1, *row) for row in WANT] + [(2, "PHP", 1, 6, 6.0)]
+
+
+def test_questions_with_gaps_between_their_ids_share_state(spark, tmp_path):
+    # made-up questions, each with an answer
+    rows = [row for i in range(0, 16_000, 40) for row in ((1, i, None, None, 0, "Java"), (2, 100_000 + i, None, i, 3, None))]
+    spark.createDataFrame(rows, POSTING_SCHEMA).write.parquet(str(tmp_path / "source"))
+    query = run_language_scores(spark, *(str(tmp_path / name) for name in ("source", "checkpoint", "output")))
+    assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) == 1
+    assert [tuple(r) for r in read_language_scores(spark, str(tmp_path / "output")).collect()] == [("Java", 400, 1200, 3.0)]
