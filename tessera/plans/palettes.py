@@ -5,10 +5,17 @@ round is two small aggregates behind the pass over the colours.  Palettes of up
 to ``BROADCAST_IMAGES`` images (about 1 KB each) are broadcast, so the colour
 table is matched where it lies; with more images the join shuffles on
 ``image_id`` and adaptive execution splits the partitions of hot images.
+
+A round reads the colours in blocks of one image each, so that an image's palette
+is joined once for thousands of colours and NumPy compares them all at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +25,21 @@ from ..storage import checkpoint_base
 
 BROADCAST_IMAGES = 20_000
 PALETTE_COLUMNS = ("pal_r", "pal_g", "pal_b")
+COLOUR_COLUMNS = ("ur", "ug", "ub", "w")
+SUMS = ("n", "s0", "s1", "s2", "sound", "noise")
+
+
+def _with_palettes(table: DataFrame, palettes: DataFrame, broadcast_images: int) -> DataFrame:
+    small = palettes.limit(broadcast_images + 1).count() <= broadcast_images
+    pal = palettes.select("image_id", *PALETTE_COLUMNS)
+    return table.join(F.broadcast(pal) if small else pal, "image_id")
 
 
 def nearest_in_palette(points: DataFrame, palettes: DataFrame, k: int, broadcast_images: int = BROADCAST_IMAGES) -> DataFrame:
     """``points`` with the ``cluster`` and colour ``(pr, pg, pb)`` of their image's nearest
     palette entry.  ``palettes`` has one row per image and is broadcast only when
     it has at most ``broadcast_images`` of them."""
-    small = palettes.limit(broadcast_images + 1).count() <= broadcast_images
-    pal = palettes.select("image_id", *PALETTE_COLUMNS)
-    return ops.nearest_colour(points.join(F.broadcast(pal) if small else pal, "image_id"), k)
+    return ops.nearest_colour(_with_palettes(points, palettes, broadcast_images), k)
 
 
 def spread_colours(pixels: DataFrame) -> DataFrame:
@@ -41,18 +54,58 @@ def spread_colours(pixels: DataFrame) -> DataFrame:
             .repartition(partitions, "image_id", "ur", "ug", "ub"))
 
 
-def _round(colours: DataFrame, state: DataFrame, k: int) -> DataFrame:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The colours of each batch as one row of lists for each of its images."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        batch = batch.sort_by("image_id")
+        images = batch.column("image_id").to_numpy()
+        starts = np.flatnonzero(np.append(True, images[1:] != images[:-1]))
+        ends = pa.array(np.append(starts, len(images)), pa.int32())
+        yield pa.RecordBatch.from_arrays([batch.column("image_id").take(pa.array(starts)), *[pa.ListArray.from_arrays(ends, batch.column(c)) for c in COLOUR_COLUMNS]],
+                                         names=["image_id", *COLOUR_COLUMNS])
+
+
+def colour_blocks(colours: DataFrame) -> DataFrame:
+    """``colours`` as rows of one image, its colours and their pixel counts in the lists ``ur, ug, ub, w``."""
+    image = colours.schema["image_id"].dataType.simpleString()
+    return colours.where("image_id is not null").select("image_id", *COLOUR_COLUMNS).mapInArrow(
+        _blocks, f"image_id {image}, ur array<double>, ug array<double>, ub array<double>, w array<bigint>")
+
+
+def _block_sums(colours: list[np.ndarray], palette: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The palette entries that are nearest to any of the colours, and their SUMS; ties go to the lower entry."""
+    *u, w = colours
+    least, nearest = np.full(len(w), np.inf), np.zeros(len(w), np.int64)
+    for j, (r, g, b) in enumerate(zip(*palette)):
+        distance = (u[0] - r) ** 2 + (u[1] - g) ** 2 + (u[2] - b) ** 2
+        nearest[distance < least] = j
+        np.fmin(least, distance, out=least)    # a missing entry is no number and never nearest
+    norms = np.sqrt(u[0] ** 2 + u[1] ** 2 + u[2] ** 2)
+    sums = np.array([np.bincount(nearest, v * w, len(palette[0])) for v in (1, *u, norms, np.sqrt(least))])
+    used = np.flatnonzero(sums[0])
+    return used, sums[:, used]
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``image_id, cluster`` and SUMS for the palette entries that each block of colours uses."""
+    for batch in batches:
+        for k in range(len(batch)):
+            colours, palette = ([batch.column(c)[k].values.to_numpy(zero_copy_only=False) for c in names] for names in (COLOUR_COLUMNS, PALETTE_COLUMNS))
+            used, sums = _block_sums(colours, palette)
+            yield pa.RecordBatch.from_arrays([batch.column("image_id").take(pa.array([k] * len(used), pa.int32())), pa.array(used, pa.int32()), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])],
+                                             names=["image_id", "cluster", *SUMS])
+
+
+def _round(blocks: DataFrame, state: DataFrame, broadcast_images: int = BROADCAST_IMAGES) -> DataFrame:
     """``state`` with what one assignment pass finds per image: the pixels per colour
     (``sizes``), the means (``next_r``, ``next_g``, ``next_b``; a colour without pixels
     keeps its place) and the ``ratio`` of summed norms to summed distances."""
-    def norm(*parts):
-        return F.sqrt(sum((p * p for p in parts), F.lit(0.0)))
-
-    u = [F.col(f"u{c}") for c in "rgb"]
-    off = norm(*[c - F.col(p) for c, p in zip(u, ("pr", "pg", "pb"))])
-    hits = nearest_in_palette(colours, state, k).groupBy("image_id", "cluster").agg(
-        F.sum("w").alias("n"), *[F.sum(c * F.col("w")).alias(f"s{i}") for i, c in enumerate(u)],
-        F.sum(norm(*u) * F.col("w")).alias("sound"), F.sum(off * F.col("w")).alias("noise"))
+    image = blocks.schema["image_id"].dataType.simpleString()
+    hits = _with_palettes(blocks, state, broadcast_images).select("image_id", *COLOUR_COLUMNS, *PALETTE_COLUMNS).mapInArrow(
+        _sums, f"image_id {image}, cluster int, n long, s0 double, s1 double, s2 double, sound double, noise double")
+    hits = hits.groupBy("image_id", "cluster").agg(*[F.sum(c).alias(c) for c in SUMS])
     found = hits.groupBy("image_id").agg(
         F.map_from_entries(F.collect_list(F.struct("cluster", F.struct("n", "s0", "s1", "s2")))).alias("found"),
         F.sum("sound").alias("sound"), F.sum("noise").alias("noise"))
@@ -75,16 +128,16 @@ def _start(seeds: DataFrame, k: int) -> DataFrame:
 def _loop(pixels: DataFrame, seeds: DataFrame, k: int, passes: int, decide) -> DataFrame:
     """Run ``decide`` on each pass's findings until every image is settled."""
     checkpoint_base(pixels.sparkSession)
-    colours = spread_colours(pixels).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = colour_blocks(spread_colours(pixels)).persist(StorageLevel.MEMORY_AND_DISK)
     state = _start(seeds, k).checkpoint()
     try:
         for _ in range(passes):
             open_images = state.filter(~F.col("settled"))
             if open_images.isEmpty():
                 break
-            state = decide(_round(colours, open_images, k)).unionByName(state.filter("settled")).checkpoint()
+            state = decide(_round(blocks, open_images)).unionByName(state.filter("settled")).checkpoint()
     finally:
-        colours.unpersist()
+        blocks.unpersist()
     return state
 
 

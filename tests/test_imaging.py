@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tessera.functions.pixels import pack
 from tessera.operators import imaging as ops
 from tessera.plans import imaging as jobs
+from tessera.plans import palettes as loops
 from tessera.plans.palettes import nearest_in_palette, palette_rows
 
 from .helpers import assert_same_rows, duck_rows, tables_dir
@@ -175,3 +176,21 @@ def test_palettes_match_alike_with_and_without_broadcast(spark):
 def test_wide_blur_matches_duckdb(spark):
     folder = tables_dir("sf0.001")
     assert_same_rows(jobs.blur_images_widely(spark, folder).collect(), duck_rows(jobs.BLUR_IMAGES_WIDELY_SQL, folder))
+
+
+@pytest.mark.parametrize("broadcast_images", [0, 10])
+def test_a_round_reads_colours_in_blocks_of_one_image(spark, broadcast_images):
+    colours = [(image, i / 256, i % 7 / 256, 0.5, i % 3 + 1) for image in (5, 6) for i in range(image * 40)]
+    table = spark.createDataFrame(colours, "image_id long, ur double, ug double, ub double, w long").orderBy("ur").coalesce(1)
+    blocks = loops.colour_blocks(table)
+    assert sorted((r.image_id, len(r.w)) for r in blocks.collect()) == [(5, 200), (6, 240)]
+    palettes = {5: [(0.0, 0.0, 0.5), (0.5, 0.0, 0.5), (0.5, 0.0, 0.5)], 6: [(0.9, 0.9, 0.9), (0.2, 0.0, 0.5), (0.4, 0.0, 0.5)]}
+    state = spark.createDataFrame([(k, *map(list, zip(*p))) for k, p in palettes.items()], "image_id long, pal_r array<double>, pal_g array<double>, pal_b array<double>")
+    for row in loops._round(blocks, state, broadcast_images).collect():
+        sizes, reds = [0] * 3, [0.0] * 3
+        for image, *u, w in colours:
+            if image == row.image_id:
+                j = min(range(3), key=lambda j: sum((a - b) ** 2 for a, b in zip(u, palettes[image][j])))
+                sizes[j], reds[j] = sizes[j] + w, reds[j] + u[0] * w
+        assert row.found_sizes == sizes
+        assert row.next_r == pytest.approx([r / n if n else p[0] for r, n, p in zip(reds, sizes, palettes[row.image_id])])
