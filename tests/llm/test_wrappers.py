@@ -93,6 +93,23 @@ def test_alignment_is_as_good_as_plain_tree_matching():
         assert len(pairs) + (len(one[0]) + 1) * sum(one[1][a] == other[1][b] != "" for a, b in pairs) == plain_matching(one, other)
 
 
+@pytest.mark.parametrize("few, at_once", [(0, 1), (1, 5), (4, 1 << 24)])
+def test_ways_to_save_time_and_memory_keep_alignments_as_good(monkeypatch, few, at_once):
+    monkeypatch.setattr(wrappers, "FEW_PLACES", few)
+    monkeypatch.setattr(wrappers, "MOVES_AT_ONCE", at_once)
+    test_alignment_is_as_good_as_plain_tree_matching()
+
+
+@pytest.mark.parametrize("rows", [20, 2000])
+def test_rows_of_any_length_are_aligned_by_what_fits_best(rows):
+    cells = [f"<tr><td>name {i}<td>{'ab'[i % 2]}</tr>" for i in range(rows)]
+    reference = Page("<table><caption>old</caption>" + "".join(cells) + "</table>")
+    other = Page("<table><tr><td>new</tr>" + "".join(cells) + "<tr><td>more</tr></table>")
+    texts, other_texts = dict(reference.blocks), dict(other.blocks)
+    places = align(other.tree(), reference.tree())
+    assert [texts.get(places[k]) for k in other_texts] == [None, *[t for i in range(rows) for t in (f"name {i}", "ab"[i % 2])], None]
+
+
 def test_long_rows_of_siblings_are_aligned_in_order():
     pages = [Page("<div>" + "".join(f"<{'p' if i % 3 else 'h2'}>{k} {i}" for i in range(5000)) + "</div><footer>end</footer>").tree() for k in range(2)]
     assert align(*pages) == list(range(len(pages[0].split("\n"))))
