@@ -6,6 +6,10 @@ open, and how many brackets are.  So each range is first summed up for both case
 the driver adds the sums, one for each range, and then every task knows where it
 starts and puts the pieces of each element together again.  Only elements that may
 cross the edge of a range are joined by a shuffle, so no task holds a whole document.
+
+Where Spark cuts depends on the session's settings and on the cores that it has at the
+time.  So the pieces are kept on disk until both passes are over, and the elements are
+written to a scratch folder; what is read from there no longer depends on any range.
 """
 
 from __future__ import annotations
@@ -16,10 +20,13 @@ from collections.abc import Iterator
 from itertools import batched, groupby
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..storage import stored
+
 ROWS_AT_ONCE = 1000
 
 _ESCAPED = re.compile(r"\\.", re.DOTALL)
@@ -116,13 +123,8 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = spark.read.option("lineSep", ",").text(path)
     folders = [c for c in pieces.columns if c != "value"]
+    files = pieces.inputFiles()
     pieces = pieces.select(*folders, "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_range"))
-    kind = "array<struct<open: boolean, deeper: long, starts: map<long, long>>>"
-    starts = _starts(pieces.select("value", "_file", "_range").mapInArrow(_sums, f"file string, begin long, sums {kind}").collect())
-    if len({file for file, _ in starts}) < len(pieces.inputFiles()):
-        raise ValueError(f"a file under {path} is not one complete JSON array: it is empty")
-    shared = spark.sparkContext.broadcast(starts)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
@@ -132,7 +134,16 @@ def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist([{name: row[name] for name in schema.names} for row in rows], schema)
 
     schema = T.StructType([pieces.schema[c] for c in [*folders, "_file"]]).add("pos", "long").add("part", "long").add("element", "string").add("piece", "string")
-    found = pieces.mapInArrow(run, schema).withColumnRenamed("_file", "file")
+    kind = "array<struct<open: boolean, deeper: long, starts: map<long, long>>>"
+    pieces.persist(StorageLevel.DISK_ONLY)
+    try:
+        starts = _starts(pieces.select("value", "_file", "_range").mapInArrow(_sums, f"file string, begin long, sums {kind}").collect())
+        if len({file for file, _ in starts}) < len(files):
+            raise ValueError(f"a file under {path} is not one complete JSON array: it is empty")
+        shared = spark.sparkContext.broadcast(starts)
+        found = stored(pieces.mapInArrow(run, schema).withColumnRenamed("_file", "file"), "json-elements")
+    finally:
+        pieces.unpersist()
     keys = [*folders, "file", "pos"]
     parts = found.where("part is not null").groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("part", "piece")))["piece"].alias("parts"))
     elements = found.where("part is null").select(*keys, "element").unionByName(parts.select(*keys, F.array_join("parts", ",").alias("element")))

@@ -72,3 +72,10 @@ def test_report_over_feeds_in_ranges(spark, small_ranges, tmp_path):
     report = trending_report_job(read_json_posts(spark, str(tmp_path)))
     assert report.report == {"posts_without_count": 20}
     assert [tuple(r) for r in report.result.orderBy("rank").collect()] == [(i + 1, "news", f"ios, {k}", k) for i, k in enumerate(k for k in range(59, -1, -1) if k % 3)]
+
+
+def test_ranges_may_change_after_the_first_pass(spark, small_ranges, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps([{"a": k} for k in range(200)]))
+    found = read_json_arrays(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "130")
+    assert [json.loads(r.element) for r in found.orderBy("pos").collect()] == [{"a": k} for k in range(200)]
